@@ -1,0 +1,8 @@
+"""Reference SQL for queries whose whole result can be stated in SQL.
+
+Each statement reads the input tables as views named after them and returns
+exactly the rows the matching job returns.  The test suite compares the jobs with
+these statements in DuckDB.
+"""
+
+ORACLES: dict[str, str] = {}
