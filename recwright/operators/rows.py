@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from recwright.session import materialize
 
 # A group of identical rows larger than this is expanded in chunks on many tasks.
 COPY_CHUNK = 100_000
@@ -84,7 +85,7 @@ def with_global_index(df: DataFrame, order: Sequence[Column | str], name: str =
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_gpos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     pid = F.shiftright(F.col("_gpos"), 33)
     counts = {r["pid"]: r["n"] for r in ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recwright.operators import filters, ids, metrics, ranking, sampling, splits
 from recwright.operators.rows import broadcast_if_small, number_copies, with_global_index
 from recwright.plans.tables import table
-from recwright.session import fresh_folder
+from recwright.session import fresh_folder, materialize
 from recwright.sources import exchange
 
 USER, ITEM, RATING, TS = "user_id", "movie_id", "rating", "ts"
@@ -189,17 +189,24 @@ def _catalog_and_seen(df: DataFrame, history: DataFrame | None = None) -> tuple[
     return catalog, n_items, sampling.seen_arrays(encoded, USER, "idx")
 
 
+def sampler_state(universe: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """Catalog, its size and the users' seen arrays, written once for repeated draws."""
+    catalog, n_items, seen = _catalog_and_seen(universe)
+    return catalog, n_items, seen.transform(materialize)
+
+
 def _decode(rows: DataFrame, catalog: DataFrame, idx: str = "value") -> DataFrame:
     dictionary = catalog.select(F.col("idx").alias(idx), F.col(ITEM).alias("_raw"))
     return rows.join(dictionary, idx).drop(idx)
 
 
-def candidates_for(test: DataFrame, df: DataFrame, n: int = 99, seed: int = 42) -> DataFrame:
+def candidates_for(test: DataFrame, df: DataFrame, n: int = 99, seed: int = 42, short_pool: str = "error") -> DataFrame:
     """Slot 0: the test movie (label 1); slots 1..n: distinct catalog movies the user
     never rated (label 0)."""
     catalog, n_items, seen = _catalog_and_seen(df)
     cases = test.select(USER, F.col(ITEM).alias("gt_movie"))
-    drawn = sampling.draw_unseen(cases, seen, USER, n_items, n, seed, "eval_candidates", [USER, "gt_movie"])
+    drawn = sampling.draw_unseen(cases, seen, USER, n_items, n, seed, "eval_candidates", [USER, "gt_movie"],
+                                 short_pool=short_pool)
     negs = _decode(sampling.explode_slots(drawn, "negatives"), catalog)
     negs = negs.select(USER, "gt_movie", "slot", F.col("_raw").alias(ITEM), F.lit(0).alias("label"))
     pos = cases.select(USER, "gt_movie", F.lit(0).alias("slot"), F.col("gt_movie").alias(ITEM), F.lit(1).alias("label"))
@@ -230,17 +237,24 @@ def capped_candidates(spark: SparkSession, folder: str, n: int = 99, seed: int =
     return pos.unionByName(negs)
 
 
-def negatives_for_training(df: DataFrame, n: int = 5, seed: int = 42, epoch: int = 0) -> DataFrame:
+def negatives_for_training(df: DataFrame, n: int = 5, seed: int = 42, epoch: int = 0,
+                           universe: DataFrame | None = None, short_pool: str = "error",
+                           state: tuple[DataFrame, int, DataFrame] | None = None) -> DataFrame:
     """Per rating row (copies told apart by ``copy``): the positive in slot 0 with its
-    rating, then ``n`` distinct never-rated movies, redrawn for each epoch."""
-    catalog, n_items, seen = _catalog_and_seen(df)
+    rating, then ``n`` distinct never-rated movies, redrawn for each epoch.
+
+    Catalog and seen movies come from ``universe`` (default ``df``), so training
+    rows can draw negatives outside the user's whole history.
+    """
+    catalog, n_items, seen = state or _catalog_and_seen(universe if universe is not None else df)
     cases = number_copies(df, by=[USER, ITEM, TS]).withColumnRenamed(ITEM, "gt_movie")
     keys = [USER, "gt_movie", TS, "copy"]
     pos = cases.select(*keys, F.lit(0).alias("slot"), F.col("gt_movie").alias(ITEM), F.lit(1).alias("label"),
                        F.col(RATING))
     if n == 0:
         return pos
-    drawn = sampling.draw_unseen(cases.select(*keys), seen, USER, n_items, n, seed, f"train_negatives|{epoch}", keys)
+    drawn = sampling.draw_unseen(cases.select(*keys), seen, USER, n_items, n, seed, f"train_negatives|{epoch}", keys,
+                                 short_pool=short_pool)
     negs = _decode(sampling.explode_slots(drawn, "negatives"), catalog)
     negs = negs.select(*keys, "slot", F.col("_raw").alias(ITEM), F.lit(0).alias("label"),
                        F.lit(None).cast("double").alias(RATING))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from recwright.session import materialize
 
 
 def write_json_lines(df: DataFrame, path: str, keep_nulls: bool = False) -> None:
@@ -50,7 +51,7 @@ def json_leaf_paths(df: DataFrame, col: str, max_depth: int = 64) -> DataFrame:
         is_obj = _as_object(F.col("_v")).isNotNull()
         found = entries.filter(~is_obj).select("_keys").distinct()
         leaves = found if leaves is None else leaves.unionByName(found)
-        level = entries.filter(is_obj).checkpoint(eager=True)
+        level = entries.filter(is_obj).transform(materialize)
         if level.isEmpty():
             break
     return leaves.select(F.array_join("_keys", ".").alias("path"), F.col("_keys").alias("keys")).distinct()
