@@ -15,7 +15,7 @@ from recwright.operators import filters, ids, metrics, ranking, sampling, splits
 from recwright.operators.rows import broadcast_if_small, number_copies, with_global_index
 from recwright.plans.tables import table
 from recwright.session import fresh_folder, materialize
-from recwright.sources import exchange
+from recwright.sources import delimited, exchange
 
 USER, ITEM, RATING, TS = "user_id", "movie_id", "rating", "ts"
 RATING_COLUMNS = [USER, ITEM, RATING, TS]
@@ -439,3 +439,203 @@ def ratings_with_viewers(spark: SparkSession, folder: str) -> DataFrame:
     movies = table(spark, folder, "movies").select(ITEM, "title", "genres")
     return ratings(spark, folder).join(viewers, USER).join(movies, ITEM).select(
         *RATING_COLUMNS, "gender", "age", "occupation", "zip_code", "title", "genres")
+
+
+# ---------------------------------------------------------------- exchange formats
+
+RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
+MOVIES_SCHEMA = "movie_id bigint, title string, genres string"
+
+
+def ratings_delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ratings as headerless ``::`` text and read them back with an explicit schema."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    path = fresh_folder(spark, "ratings_dat")
+    delimited.write_delimited(ratings(spark, folder), path, sep="::", header=False, quote=False)
+    return delimited.read_headerless(spark, path, _parse_datatype_string(RATINGS_SCHEMA), sep="::")
+
+
+def movies_latin1_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the movie list as Latin-1 ``::`` text and read it back with that encoding."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    path = fresh_folder(spark, "movies_dat")
+    movies = table(spark, folder, "movies").select("movie_id", "title", "genres")
+    delimited.write_delimited(movies, path, sep="::", header=False, quote=False, encoding="ISO-8859-1")
+    return delimited.read_headerless(spark, path, _parse_datatype_string(MOVIES_SCHEMA), sep="::",
+                                     encoding="ISO-8859-1")
+
+
+def negatives_file_roundtrip(spark: SparkSession, folder: str, n: int = 99, seed: int = 42) -> DataFrame:
+    """Store the fixed test negatives as ``(user, movie)`` lines followed by the
+    negatives, and parse them back keyed by the leading pair."""
+    cands = eval_candidates(spark, folder, n, seed)
+    path = fresh_folder(spark, "negatives")
+    exchange.write_negatives(cands, path, USER, "gt_movie", "slot", ITEM)
+    return exchange.read_negatives(spark, path, USER, "gt_movie", "slot", ITEM)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state the exact result of the
+# deterministic jobs above; the test suite compares the jobs with them.
+
+# The latest-rating hold-out as a relation ``s``.
+_LATEST_SPLIT = """
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_id DESC, rating DESC) AS rn,
+             count(*) OVER (PARTITION BY user_id) AS n FROM movie_ratings),
+s AS (SELECT user_id, movie_id, rating, ts,
+             CASE WHEN rn = 1 AND n >= 2 THEN 'test' ELSE 'train' END AS split FROM r)"""
+
+MIN_DEGREE_FILTER_SQL = """
+SELECT * FROM movie_ratings
+WHERE user_id IN (SELECT user_id FROM movie_ratings GROUP BY user_id HAVING count(rating) > 5)"""
+
+JOINT_DEGREE_FILTER_SQL = """
+SELECT * FROM movie_ratings
+WHERE user_id IN (SELECT user_id FROM movie_ratings GROUP BY user_id HAVING count(*) > 5)
+  AND movie_id IN (SELECT movie_id FROM movie_ratings GROUP BY movie_id HAVING count(*) > 5)"""
+
+
+def _k_core_sql(k: int, rounds: int) -> str:
+    steps = ["c0 AS (SELECT * FROM movie_ratings)"]
+    for i in range(rounds):
+        steps.append(
+            f"m{i} AS (SELECT * FROM c{i} WHERE movie_id IN "
+            f"(SELECT movie_id FROM c{i} GROUP BY movie_id HAVING count(rating) > {k}))")
+        steps.append(
+            f"c{i + 1} AS (SELECT * FROM m{i} WHERE user_id IN "
+            f"(SELECT user_id FROM m{i} GROUP BY user_id HAVING count(rating) > {k}))")
+    return "WITH " + ",\n".join(steps) + f"\nSELECT user_id, movie_id, rating, ts FROM c{rounds}"
+
+
+# Pruning unrolled to more rounds than the tables ever need to reach the fixed point.
+K_CORE_RATINGS_SQL = _k_core_sql(5, 12)
+
+REDUCTION_REPORT_SQL = "WITH kept AS (" + K_CORE_RATINGS_SQL + """),
+raw_c AS (SELECT count(DISTINCT user_id) AS u, count(DISTINCT movie_id) AS i, count(*) AS r FROM movie_ratings),
+kept_c AS (SELECT count(DISTINCT user_id) AS u, count(DISTINCT movie_id) AS i, count(*) AS r FROM kept)
+SELECT m.measure, m.raw, m.kept, CASE WHEN m.raw = 0 THEN NULL ELSE 100.0 * (m.raw - m.kept) / m.raw END AS removed_pct
+FROM (SELECT 'users' AS measure, raw_c.u AS raw, kept_c.u AS kept FROM raw_c, kept_c
+      UNION ALL SELECT 'items', raw_c.i, kept_c.i FROM raw_c, kept_c
+      UNION ALL SELECT 'rows', raw_c.r, kept_c.r FROM raw_c, kept_c) m"""
+
+IMPLICIT_FEEDBACK_PAIRS_SQL = """
+SELECT DISTINCT user_id, movie_id, 1 AS value,
+       (SELECT max(user_id) + 1 FROM movie_ratings) AS n_users,
+       (SELECT max(movie_id) + 1 FROM movie_ratings) AS n_movies
+FROM movie_ratings WHERE rating > 0"""
+
+BINARIZE_RATINGS_SQL = """
+SELECT user_id, movie_id, ts, CASE WHEN rating > 0 THEN 1 ELSE 0 END AS label FROM movie_ratings"""
+
+SORTED_ID_DICTIONARIES_SQL = """
+SELECT 'user' AS role, user_id AS raw_id, row_number() OVER (ORDER BY user_id) - 1 AS idx
+FROM (SELECT DISTINCT user_id FROM movie_ratings WHERE user_id IS NOT NULL)
+UNION ALL
+SELECT 'item', movie_id, row_number() OVER (ORDER BY movie_id) - 1
+FROM (SELECT DISTINCT movie_id FROM movie_ratings WHERE movie_id IS NOT NULL)"""
+
+DECODE_DENSE_IDS_SQL = "SELECT user_id, movie_id, rating, ts FROM movie_ratings"
+
+ID_CONTIGUITY_REPORT_SQL = """
+SELECT 'user_id' AS column_name, min(user_id) AS min_id, max(user_id) AS max_id, count(DISTINCT user_id) AS "distinct",
+       max(user_id) - min(user_id) + 1 = count(DISTINCT user_id) AS contiguous FROM movie_ratings
+UNION ALL
+SELECT 'movie_id', min(movie_id), max(movie_id), count(DISTINCT movie_id),
+       max(movie_id) - min(movie_id) + 1 = count(DISTINCT movie_id) FROM movie_ratings"""
+
+ID_GAP_REPORT_SQL = """
+WITH u AS (SELECT user_id AS lower, lead(user_id) OVER (ORDER BY user_id) AS upper
+           FROM (SELECT DISTINCT user_id FROM movie_ratings WHERE user_id IS NOT NULL)),
+     m AS (SELECT movie_id AS lower, lead(movie_id) OVER (ORDER BY movie_id) AS upper
+           FROM (SELECT DISTINCT movie_id FROM movie_ratings WHERE movie_id IS NOT NULL))
+SELECT 'user_id' AS column_name, lower, upper, upper - lower - 1 AS missing FROM u WHERE upper - lower > 1
+UNION ALL
+SELECT 'movie_id', lower, upper, upper - lower - 1 FROM m WHERE upper - lower > 1"""
+
+MOVIE_CATALOG_SQL = """
+SELECT movie_id, row_number() OVER (ORDER BY movie_id) - 1 AS idx
+FROM (SELECT DISTINCT movie_id FROM movie_ratings WHERE movie_id IS NOT NULL)"""
+
+MOVIE_DEGREE_RANKING_SQL = """
+SELECT movie_id, degree, row_number() OVER (ORDER BY degree DESC, movie_id) AS position
+FROM (SELECT movie_id, count(*) AS degree FROM movie_ratings WHERE movie_id IS NOT NULL GROUP BY movie_id)"""
+
+USER_HISTORIES_SQL = """
+SELECT user_id, list_sort(list(DISTINCT movie_id)) AS movies, CAST(count(DISTINCT movie_id) AS INTEGER) AS n_movies
+FROM movie_ratings GROUP BY user_id"""
+
+HISTORY_ROUNDTRIP_SQL = """
+SELECT user_id, list_sort(list(DISTINCT movie_id)) AS movies FROM movie_ratings GROUP BY user_id"""
+
+POPULAR_MOVIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ratings DESC, movie_id) AS INTEGER) AS rank, movie_id, ratings
+FROM (SELECT movie_id, count(*) AS ratings FROM movie_ratings
+      WHERE rating IS NOT NULL AND rating <> 0 GROUP BY movie_id)
+ORDER BY ratings DESC, movie_id LIMIT 10"""
+
+_UNSEEN_POPULAR = "WITH " + _LATEST_SPLIT + """,
+train AS (SELECT * FROM s WHERE split = 'train'),
+test AS (SELECT * FROM s WHERE split = 'test'),
+score AS (SELECT movie_id, count(*) AS score FROM train GROUP BY movie_id),
+cand AS (SELECT t.user_id, sc.movie_id, sc.score FROM (SELECT DISTINCT user_id FROM test) t CROSS JOIN score sc
+         WHERE NOT EXISTS (SELECT 1 FROM train x WHERE x.user_id = t.user_id AND x.movie_id = sc.movie_id)),
+lists AS (SELECT user_id, movie_id, score,
+                 row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM cand
+          QUALIFY rank <= 10),
+per_case AS (SELECT t.user_id, t.rating AS rel, l.rank FROM test t
+             LEFT JOIN lists l ON l.user_id = t.user_id AND l.movie_id = t.movie_id)"""
+
+TOP_K_UNSEEN_POPULAR_SQL = _UNSEEN_POPULAR + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, CAST(score AS DOUBLE) AS score FROM lists"""
+
+POPULARITY_RANKING_METRICS_SQL = _UNSEEN_POPULAR + """
+SELECT 10 AS k, count(*) AS cases,
+       avg(CASE WHEN rank IS NOT NULL THEN 1.0 ELSE 0.0 END) AS hr,
+       avg(CASE WHEN rank IS NOT NULL THEN 1.0 / rank ELSE 0.0 END) AS mrr,
+       avg(CASE WHEN rank IS NOT NULL THEN 1.0 / log2(rank + 1) ELSE 0.0 END) AS ndcg
+FROM per_case"""
+
+GRADED_NDCG_SQL = _UNSEEN_POPULAR + """
+SELECT 10 AS k, count(*) AS cases,
+       avg(CASE WHEN rank IS NOT NULL AND rel <> 0 THEN (rel / log2(rank + 1)) / rel ELSE 0.0 END) AS linear_ndcg,
+       avg(CASE WHEN rank IS NOT NULL THEN (pow(2.0, rel) / log2(rank + 1)) / pow(2.0, rel) ELSE 0.0 END)
+           AS exponential_ndcg
+FROM per_case"""
+
+RATING_ERRORS_SQL = "WITH " + _LATEST_SPLIT + """,
+means AS (SELECT movie_id, avg(rating) AS pred FROM s WHERE split = 'train' GROUP BY movie_id),
+scored AS (SELECT t.rating, m.pred FROM s t JOIN means m ON m.movie_id = t.movie_id WHERE t.split = 'test')
+SELECT count(*) AS cases, sqrt(avg((pred - rating) * (pred - rating))) AS rmse, avg(abs(pred - rating)) AS mae
+FROM scored"""
+
+SPLIT_COVERAGE_AUDIT_SQL = "WITH " + _LATEST_SPLIT + """,
+pu AS (SELECT user_id AS id, count(*) FILTER (WHERE split = 'train') AS tr, count(*) FILTER (WHERE split = 'test') AS te
+       FROM s GROUP BY user_id),
+pm AS (SELECT movie_id AS id, count(*) FILTER (WHERE split = 'train') AS tr,
+              count(*) FILTER (WHERE split = 'test') AS te FROM s GROUP BY movie_id),
+a AS (SELECT 'user' AS role, * FROM pu UNION ALL SELECT 'item', * FROM pm)
+SELECT role, count(*) FILTER (WHERE tr > 0 AND te = 0) AS only_train, count(*) FILTER (WHERE tr = 0 AND te > 0) AS only_test,
+       count(*) FILTER (WHERE tr > 0 AND te > 0) AS both, min(tr) FILTER (WHERE tr > 0) AS min_train_degree,
+       min(tr) FILTER (WHERE tr > 0) > 1 AS degrees_ok
+FROM a GROUP BY role"""
+
+SPLIT_SUMMARY_SQL = "WITH " + _LATEST_SPLIT + """
+SELECT 'all' AS split, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS items FROM s
+UNION ALL
+SELECT split, count(*), count(DISTINCT user_id), count(DISTINCT movie_id) FROM s GROUP BY split"""
+
+DATASET_SUMMARY_SQL = """
+SELECT 'movie_ratings' AS dataset, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS items
+FROM movie_ratings
+UNION ALL SELECT 'app_usage', count(*), count(DISTINCT "user"), count(DISTINCT item) FROM app_usage
+UNION ALL SELECT 'reviews', count(*), count(DISTINCT user_id), count(DISTINCT business_id) FROM reviews"""
+
+RATINGS_WITH_VIEWERS_SQL = """
+SELECT r.user_id, r.movie_id, r.rating, r.ts, v.gender, v.age, v.occupation, v.zip_code, m.title, m.genres
+FROM movie_ratings r JOIN viewers v ON v.user_id = r.user_id JOIN movies m ON m.movie_id = r.movie_id"""
+
+RATINGS_DELIMITED_ROUNDTRIP_SQL = "SELECT user_id, movie_id, rating, ts FROM movie_ratings"
+
+MOVIES_LATIN1_ROUNDTRIP_SQL = "SELECT movie_id, title, genres FROM movies"
