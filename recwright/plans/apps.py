@@ -217,3 +217,106 @@ def score_latent_context(spark: SparkSession, folder: str) -> DataFrame:
     latent = encode_context(spark, folder).select("user", "item", "latent")
     model = _standin_contextual(latent, 9)
     return scoring.score(latent, model, "user", "item", context="latent")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state the exact result of the
+# deterministic jobs above; the test suite compares the jobs with them.
+
+def _indicator_sql() -> list[str]:
+    return [f"CASE WHEN {c} = '{v}' THEN 1 ELSE 0 END" for c in ONE_HOT_COLUMNS for v in CONTEXT_LEVELS[c]]
+
+
+_INDICATORS = _indicator_sql()
+
+APP_USAGE_WITH_METADATA_SQL = """
+SELECT u.*, a.name, a.category, a.rating FROM app_usage u JOIN apps a ON a.item = u.item"""
+
+CLEAN_APP_RATINGS_SQL = r"""
+SELECT item, CAST(t AS DOUBLE) AS rating
+FROM (SELECT item, regexp_replace(rating, '^\s+|\s+$', '', 'g') AS t FROM apps)
+WHERE regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')"""
+
+APP_RATING_AUDIT_SQL = r"""
+WITH p AS (SELECT CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(t AS DOUBLE) END AS v
+           FROM (SELECT regexp_replace(rating, '^\s+|\s+$', '', 'g') AS t FROM apps))
+SELECT count(*) AS apps, count(*) FILTER (WHERE v IS NULL) AS not_numeric, max(v) AS max_rating FROM p"""
+
+APP_CONTEXT_ONE_HOT_SQL = "SELECT \"user\", item, cnt, " + ", ".join(
+    f"{e} AS {c}_{v}" for e, (c, v) in zip(_INDICATORS, [(c, v) for c in ONE_HOT_COLUMNS for v in CONTEXT_LEVELS[c]])
+) + " FROM app_usage"
+
+APP_CONTEXT_VECTORS_SQL = """
+WITH l AS (SELECT *, CASE WHEN cnt > -1 THEN log10(cnt + 1) END AS c FROM app_usage),
+b AS (SELECT min(c) AS lo, max(c) AS hi FROM l)
+SELECT "user", item, [CASE WHEN c IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (c - lo) / (hi - lo) END, """ + \
+    ", ".join(f"CAST({e} AS DOUBLE)" for e in _INDICATORS) + "] AS context FROM l, b"
+
+APP_USAGE_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, '{'bigint' if c in ('user', 'item', 'cnt') else 'string'}' AS type,
+       count(DISTINCT "{c}") + CASE WHEN count(*) > count("{c}") THEN 1 ELSE 0 END AS "distinct",
+       list_sort(list(DISTINCT CAST("{c}" AS VARCHAR)) FILTER (WHERE "{c}" IS NOT NULL))[1:3] AS samples
+FROM app_usage""" for c in USAGE_COLUMNS)
+
+APP_CONTEXT_WIDTH_SQL = "WITH w AS (" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       count(DISTINCT "{c}") + CASE WHEN count(*) > count("{c}") THEN 1 ELSE 0 END AS "distinct" FROM app_usage"""
+    for c in CANDIDATE_CONTEXT) + """)
+SELECT column_name, "distinct" FROM w UNION ALL SELECT 'total', CAST(sum("distinct") AS BIGINT) FROM w"""
+
+TOP_APPS_BY_NAME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY uses DESC, name) AS INTEGER) AS rank, name, uses
+FROM (SELECT a.name, count(*) AS uses FROM app_usage u JOIN apps a ON a.item = u.item
+      WHERE a.name IS NOT NULL GROUP BY a.name)
+ORDER BY uses DESC, name LIMIT 5"""
+
+APP_USAGE_TSV_ROUNDTRIP_SQL = "SELECT * FROM app_usage"
+
+
+def _w(name: str, a: str, b: str) -> str:
+    """Stand-in weight x(name, a, b) in DuckDB."""
+    return (f"(CAST(('0x' || substr(md5('{name}|' || CAST({a} AS VARCHAR) || '|' || CAST({b} AS VARCHAR)), 1, 15))"
+            f" AS BIGINT) / 1152921504606846976.0 - 0.5)")
+
+
+def _sigmoid(x: str) -> str:
+    return f"(1.0 / (1.0 + exp(-({x}))))"
+
+
+_VECTORS = "vec AS (" + APP_CONTEXT_VECTORS_SQL.strip() + ")"
+
+_CONTEXTUAL = "WITH " + _VECTORS + """,
+inp AS (SELECT *, [""" + _w("u", '"user"', "j") + " FOR j IN range(8)] || [" + _w("v", "item", "j") + \
+    """ FOR j IN range(8)] || context AS x FROM vec),
+hid AS (SELECT *, [greatest(0.0, list_sum([""" + _w("W1", "i", "j") + " * x[j + 1] FOR j IN range(37)]) + " + \
+    _w("b1", "i", "0") + """) FOR i IN range(8)] AS h FROM inp),
+z AS (SELECT *, [""" + _w("p", '"user"', "j") + " * " + _w("q", "item", "j") + """ FOR j IN range(8)] || h AS z
+      FROM hid),
+logit AS (SELECT "user", item, context, list_sum([""" + _w("w", "0", "m") + " * z[m + 1] FOR m IN range(16)]) + " + \
+    _w("b", "0", "0") + " AS t FROM z)"
+
+SCORE_CONTEXTUAL_SQL = _CONTEXTUAL + "\nSELECT \"user\", item, context, " + _sigmoid("t") + " AS score FROM logit"
+
+PREDICT_RATING_SQL = _CONTEXTUAL + "\nSELECT \"user\", item, context, t AS rating FROM logit"
+
+_ENCODED = "WITH " + _VECTORS + """,
+enc AS (SELECT "user", item, context, [greatest(0.0, list_sum([""" + _w("E", "i", "j") + \
+    " * context[j + 1] FOR j IN range(21)]) + " + _w("eb", "i", "0") + """) FOR i IN range(9)] AS latent FROM vec),
+rec AS (SELECT *, [""" + _sigmoid("list_sum([" + _w("D", "j", "i") + " * latent[i + 1] FOR i IN range(9)]) + "
+                                  + _w("db", "j", "0")) + """ FOR j IN range(21)] AS recon FROM enc)"""
+
+ENCODE_CONTEXT_SQL = _ENCODED + "\nSELECT \"user\", item, context, latent, recon FROM rec"
+
+RECONSTRUCTION_ERROR_SQL = _ENCODED + """,
+pairs AS (SELECT unnest(context) AS c, unnest(recon) AS r FROM rec)
+SELECT count(*) AS "values", sqrt(avg((c - r) * (c - r))) AS rmse, avg(abs(c - r)) AS mae FROM pairs"""
+
+SCORE_LATENT_CONTEXT_SQL = _ENCODED + """,
+inp AS (SELECT *, [""" + _w("u", '"user"', "j") + " FOR j IN range(8)] || [" + _w("v", "item", "j") + \
+    """ FOR j IN range(8)] || latent AS x FROM rec),
+hid AS (SELECT *, [greatest(0.0, list_sum([""" + _w("W1", "i", "j") + " * x[j + 1] FOR j IN range(25)]) + " + \
+    _w("b1", "i", "0") + """) FOR i IN range(8)] AS h FROM inp),
+z AS (SELECT *, [""" + _w("p", '"user"', "j") + " * " + _w("q", "item", "j") + """ FOR j IN range(8)] || h AS z
+      FROM hid)
+SELECT "user", item, latent, """ + _sigmoid("list_sum([" + _w("w", "0", "m") + " * z[m + 1] FOR m IN range(16)]) + "
+                                            + _w("b", "0", "0")) + " AS score FROM z"

@@ -51,3 +51,34 @@ def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     before = scoring.score(pairs, model, USER, ITEM, out="score_before")
     after = scoring.score(pairs, loaded, USER, ITEM, out="score_after")
     return before.join(after, [USER, ITEM])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state the exact scores of the stand-in models.
+
+def _w(name: str, a: str, b: str) -> str:
+    """Stand-in weight x(name, a, b) in DuckDB."""
+    return (f"(CAST(('0x' || substr(md5('{name}|' || CAST({a} AS VARCHAR) || '|' || CAST({b} AS VARCHAR)), 1, 15))"
+            f" AS BIGINT) / 1152921504606846976.0 - 0.5)")
+
+
+SCORE_GMF_SQL = """
+SELECT user_id, movie_id,
+       1.0 / (1.0 + exp(-(list_sum([""" + _w("w", "0", "j") + " * " + _w("p", "user_id", "j") + " * " + \
+    _w("q", "movie_id", "j") + """ FOR j IN range(8)]) + """ + _w("b", "0", "0") + """))) AS score
+FROM (SELECT DISTINCT user_id, movie_id FROM movie_ratings)"""
+
+SCORE_NCF_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings),
+inp AS (SELECT *, [""" + _w("u", "user_id", "j") + " FOR j IN range(8)] || [" + _w("v", "movie_id", "j") + \
+    """ FOR j IN range(8)] AS x FROM pairs),
+hid AS (SELECT *, [greatest(0.0, list_sum([""" + _w("W1", "i", "j") + " * x[j + 1] FOR j IN range(16)]) + " + \
+    _w("b1", "i", "0") + """) FOR i IN range(8)] AS h FROM inp),
+z AS (SELECT *, [""" + _w("p", "user_id", "j") + " * " + _w("q", "movie_id", "j") + """ FOR j IN range(8)] || h AS z
+      FROM hid)
+SELECT user_id, movie_id, 1.0 / (1.0 + exp(-(list_sum([""" + _w("w", "0", "m") + \
+    " * z[m + 1] FOR m IN range(16)]) + " + _w("b", "0", "0") + "))) AS score FROM z"
+
+SAVE_AND_LOAD_MODEL_SQL = """
+WITH g AS (""" + SCORE_GMF_SQL.strip() + """)
+SELECT user_id, movie_id, score AS score_before, score AS score_after FROM g"""

@@ -49,3 +49,31 @@ def _cases():
 def test_job_matches_reference_sql(spark, sf_small, odd_dir, fn, sql, which):
     folder = sf_small if which == "small" else odd_dir
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+APP_CASES = [
+    (apps.app_usage_with_metadata, apps.APP_USAGE_WITH_METADATA_SQL),
+    (apps.clean_app_ratings, apps.CLEAN_APP_RATINGS_SQL),
+    (apps.app_rating_audit, apps.APP_RATING_AUDIT_SQL),
+    (apps.app_context_one_hot, apps.APP_CONTEXT_ONE_HOT_SQL),
+    (apps.app_context_vectors, apps.APP_CONTEXT_VECTORS_SQL),
+    (apps.app_usage_column_profile, apps.APP_USAGE_COLUMN_PROFILE_SQL),
+    (apps.app_context_width, apps.APP_CONTEXT_WIDTH_SQL),
+    (apps.top_apps_by_name, apps.TOP_APPS_BY_NAME_SQL),
+    (apps.app_usage_tsv_roundtrip, apps.APP_USAGE_TSV_ROUNDTRIP_SQL),
+    (apps.score_contextual, apps.SCORE_CONTEXTUAL_SQL),
+    (apps.predict_rating, apps.PREDICT_RATING_SQL),
+    (apps.encode_context, apps.ENCODE_CONTEXT_SQL),
+    (apps.reconstruction_error, apps.RECONSTRUCTION_ERROR_SQL),
+    (apps.score_latent_context, apps.SCORE_LATENT_CONTEXT_SQL),
+    (models.score_gmf, models.SCORE_GMF_SQL),
+    (models.score_ncf, models.SCORE_NCF_SQL),
+    (models.save_and_load_model, models.SAVE_AND_LOAD_MODEL_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", [pytest.param(f, s, id=f.__name__) for f, s in APP_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_app_and_model_jobs_match_reference_sql(spark, sf_small, odd_dir, fn, sql, which):
+    folder = sf_small if which == "small" else odd_dir
+    assert_same(fn(spark, folder), duck(folder), sql)
