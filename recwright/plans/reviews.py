@@ -267,3 +267,122 @@ def business_json_lines_roundtrip(spark: SparkSession, folder: str) -> DataFrame
     path = fresh_folder(spark, "businesses_json")
     json_lines.write_json_lines(businesses_typed(spark, folder), path)
     return json_lines.read_json_lines(spark, path, BUSINESS_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state the exact result of the
+# deterministic jobs above; the test suite compares the jobs with them.
+
+_DISTINCT_REVIEWS = "r AS (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id) = 1)"
+
+REVIEW_DEGREE_COUNTS_SQL = "WITH " + _DISTINCT_REVIEWS + """,
+u AS (SELECT user_id AS id, count(*) AS degree FROM r WHERE user_id IS NOT NULL GROUP BY user_id),
+b AS (SELECT business_id AS id, count(*) AS degree FROM r WHERE business_id IS NOT NULL GROUP BY business_id)
+SELECT 'user' AS role, id, degree, min(degree) OVER () AS min_degree, max(degree) OVER () AS max_degree FROM u
+UNION ALL
+SELECT 'business', id, degree, min(degree) OVER (), max(degree) OVER () FROM b"""
+
+REVIEW_DEGREE_HISTOGRAM_SQL = "WITH " + _DISTINCT_REVIEWS + """,
+d AS (SELECT 'user' AS role, count(*) AS degree FROM r WHERE user_id IS NOT NULL GROUP BY user_id
+      UNION ALL SELECT 'business', count(*) FROM r WHERE business_id IS NOT NULL GROUP BY business_id),
+binned AS (SELECT role, CASE WHEN degree < 10 THEN CAST(degree AS VARCHAR) WHEN degree < 20 THEN '10-20'
+                             WHEN degree < 30 THEN '20-30' ELSE '>30' END AS bin FROM d),
+bins AS (SELECT * FROM (VALUES ('user'), ('business')) AS x(role),
+         (VALUES ('1'), ('2'), ('3'), ('4'), ('5'), ('6'), ('7'), ('8'), ('9'), ('10-20'), ('20-30'), ('>30')) AS y(bin))
+SELECT bins.role, bins.bin, count(binned.bin) AS keys
+FROM bins LEFT JOIN binned ON binned.role = bins.role AND binned.bin = bins.bin GROUP BY bins.role, bins.bin"""
+
+FIRST_SEEN_ID_DICTIONARIES_SQL = "WITH " + _DISTINCT_REVIEWS + """,
+fu AS (SELECT user_id AS raw_id, min((date, review_id)) AS f FROM r WHERE user_id IS NOT NULL GROUP BY user_id),
+fb AS (SELECT business_id AS raw_id, min((date, review_id)) AS f FROM r WHERE business_id IS NOT NULL
+       GROUP BY business_id)
+SELECT 'user' AS role, raw_id, row_number() OVER (ORDER BY f) - 1 AS idx FROM fu
+UNION ALL
+SELECT 'business', raw_id, row_number() OVER (ORDER BY f) - 1 FROM fb"""
+
+_JOINED = _DISTINCT_REVIEWS + """,
+j AS (SELECT r.review_id, r.user_id, r.business_id, r.stars, r.date, u.yelping_since, u.friends, u.elite,
+             b.latitude, b.longitude, b.state
+      FROM r JOIN reviewers u ON u.user_id = r.user_id JOIN businesses b ON b.business_id = r.business_id)"""
+
+REVIEW_STAR_JOIN_SQL = "WITH " + _JOINED + "\nSELECT * FROM j"
+
+_CALENDAR = """isodow(date) >= 6 AS isweekend,
+       CASE WHEN hour(date) >= 5 AND hour(date) < 7 THEN 'sunrise' WHEN hour(date) >= 7 AND hour(date) < 12 THEN 'morning'
+            WHEN hour(date) >= 12 AND hour(date) < 14 THEN 'noon' WHEN hour(date) >= 14 AND hour(date) < 17 THEN 'afternoon'
+            WHEN hour(date) >= 17 AND hour(date) < 20 THEN 'evening' ELSE 'night' END AS daytime,
+       CAST(weekofyear(date) AS INTEGER) AS week_number,
+       CASE WHEN month(date) * 100 + day(date) >= 320 AND month(date) * 100 + day(date) < 621 THEN 'spring'
+            WHEN month(date) * 100 + day(date) >= 621 AND month(date) * 100 + day(date) < 922 THEN 'summer'
+            WHEN month(date) * 100 + day(date) >= 922 AND month(date) * 100 + day(date) < 1221 THEN 'fall'
+            ELSE 'winter' END AS season"""
+
+REVIEW_CALENDAR_CONTEXT_SQL = "WITH " + _DISTINCT_REVIEWS + "\nSELECT review_id, " + _CALENDAR + " FROM r"
+
+_REGION = """CASE WHEN state IN ('AB', 'BC', 'MB', 'NB', 'NL', 'NS', 'NT', 'NU', 'ON', 'PE', 'QC', 'SK', 'YT')
+            THEN 'CA' ELSE 'US' END AS country, state AS subdivision"""
+
+_HOLIDAY = """EXISTS (SELECT 1 FROM holidays h WHERE h.country = x.country AND h.day = CAST(x.date AS DATE)
+                      AND (h.subdivision IS NULL OR h.subdivision = x.subdivision))"""
+
+REVIEW_HOLIDAY_FLAGS_SQL = "WITH " + _DISTINCT_REVIEWS + """,
+x AS (SELECT r.review_id, r.date, """ + _REGION + """ FROM r JOIN businesses b ON b.business_id = r.business_id)
+SELECT review_id, country, subdivision, """ + _HOLIDAY + " AS is_holiday FROM x"
+
+
+def _list_length(col: str) -> str:
+    return (f"CAST(CASE WHEN {col} IS NULL OR {col} = '' OR {col} IN ('None', 'NA') THEN 0 "
+            f"ELSE len(string_split({col}, ',')) END AS INTEGER)")
+
+
+_SOCIAL = """s AS (SELECT user_id, """ + _list_length("friends") + " AS num_friends, " + _list_length("elite") + \
+    """ AS num_elite,
+       CAST((SELECT year(max(date)) FROM j) - year(yelping_since) AS INTEGER) AS seniority
+FROM (SELECT DISTINCT user_id, friends, elite, yelping_since FROM j))"""
+
+REVIEWER_SOCIAL_CONTEXT_SQL = "WITH " + _JOINED + ",\n" + _SOCIAL + "\nSELECT * FROM s"
+
+REVIEW_CONTEXT_TABLE_SQL = "WITH " + _JOINED + ",\n" + _SOCIAL + """,
+fu AS (SELECT user_id, row_number() OVER (ORDER BY f) - 1 AS user_idx
+       FROM (SELECT user_id, min((date, review_id)) AS f FROM j GROUP BY user_id)),
+fb AS (SELECT business_id, row_number() OVER (ORDER BY f) - 1 AS business_idx
+       FROM (SELECT business_id, min((date, review_id)) AS f FROM j GROUP BY business_id)),
+x AS (SELECT j.*, """ + _REGION + """ FROM j)
+SELECT x.review_id, fu.user_idx, fb.business_idx, x.stars, x.latitude, x.longitude, """ + \
+    _CALENDAR.replace("date", "x.date").replace("x.x.date", "x.date") + """,
+       """ + _HOLIDAY + """ AS is_holiday, s.num_friends, s.num_elite, s.seniority
+FROM x JOIN fu ON fu.user_id = x.user_id JOIN fb ON fb.business_id = x.business_id JOIN s ON s.user_id = x.user_id"""
+
+BUSINESS_JSON_LEAF_PATHS_SQL = """
+SELECT DISTINCT path FROM (
+  SELECT unnest(['business_id', 'name', 'address', 'city', 'state', 'postal_code', 'latitude', 'longitude', 'stars',
+                 'review_count', 'is_open', 'categories']) AS path FROM (SELECT 1 FROM businesses LIMIT 1)
+  UNION ALL SELECT 'attributes' FROM businesses WHERE attributes IS NULL
+  UNION ALL SELECT 'attributes.' || unnest(map_keys(attributes)) FROM businesses WHERE attributes IS NOT NULL
+  UNION ALL SELECT 'hours' FROM businesses WHERE hours IS NULL
+  UNION ALL SELECT 'hours.' || unnest(map_keys(hours)) FROM businesses WHERE hours IS NOT NULL)"""
+
+BUSINESS_ATTRIBUTE_KEY_COUNTS_SQL = """
+SELECT attribute, count(*) AS businesses
+FROM (SELECT unnest(map_keys(attributes)) AS attribute FROM businesses WHERE attributes IS NOT NULL)
+GROUP BY attribute"""
+
+BUSINESS_CATEGORY_VOCABULARY_SQL = r"""
+WITH b AS (SELECT row_number() OVER () AS rid, categories FROM businesses WHERE categories IS NOT NULL),
+t AS (SELECT rid, lower(regexp_replace(unnest(string_split(categories, ',')), '^\s+|\s+$', '', 'g')) AS category
+      FROM b)
+SELECT category, count(DISTINCT rid) AS businesses FROM t WHERE category <> '' GROUP BY category"""
+
+BUSINESS_JSON_LINES_ROUNDTRIP_SQL = "SELECT * FROM businesses"
+
+STREAMING_REVIEW_DEGREES_SQL = "WITH " + _DISTINCT_REVIEWS + """
+SELECT business_id, count(*) AS reviews, max(date) AS last_date FROM r WHERE business_id IS NOT NULL
+GROUP BY business_id"""
+
+INGEST_REVIEWS_SQL = r"""
+SELECT review_id, user_id, business_id, stars, date, text, useful, funny, cool FROM reviews
+WHERE review_id IS NOT NULL AND regexp_replace(review_id, '^\s+|\s+$', '', 'g') <> ''
+  AND user_id IS NOT NULL AND regexp_replace(user_id, '^\s+|\s+$', '', 'g') <> ''
+  AND business_id IS NOT NULL AND regexp_replace(business_id, '^\s+|\s+$', '', 'g') <> ''
+  AND stars BETWEEN 1 AND 5 AND date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY review_id) = 1"""

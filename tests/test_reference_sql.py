@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from recwright.plans import apps, models, movies, reviews
+from recwright.plans import apps, models, movies, reviews, streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -77,3 +77,28 @@ APP_CASES = [
 def test_app_and_model_jobs_match_reference_sql(spark, sf_small, odd_dir, fn, sql, which):
     folder = sf_small if which == "small" else odd_dir
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+REVIEW_CASES = [
+    (reviews.review_degree_counts, reviews.REVIEW_DEGREE_COUNTS_SQL),
+    (reviews.review_degree_histogram, reviews.REVIEW_DEGREE_HISTOGRAM_SQL),
+    (reviews.first_seen_id_dictionaries, reviews.FIRST_SEEN_ID_DICTIONARIES_SQL),
+    (reviews.review_star_join, reviews.REVIEW_STAR_JOIN_SQL),
+    (reviews.review_calendar_context, reviews.REVIEW_CALENDAR_CONTEXT_SQL),
+    (reviews.review_holiday_flags, reviews.REVIEW_HOLIDAY_FLAGS_SQL),
+    (reviews.reviewer_social_context, reviews.REVIEWER_SOCIAL_CONTEXT_SQL),
+    (reviews.review_context_table, reviews.REVIEW_CONTEXT_TABLE_SQL),
+    (reviews.business_json_leaf_paths, reviews.BUSINESS_JSON_LEAF_PATHS_SQL),
+    (reviews.business_attribute_key_counts, reviews.BUSINESS_ATTRIBUTE_KEY_COUNTS_SQL),
+    (reviews.business_category_vocabulary, reviews.BUSINESS_CATEGORY_VOCABULARY_SQL),
+    (reviews.business_json_lines_roundtrip, reviews.BUSINESS_JSON_LINES_ROUNDTRIP_SQL),
+    (reviews.ingest_reviews, reviews.INGEST_REVIEWS_SQL),
+    (streams.streaming_review_degrees, reviews.STREAMING_REVIEW_DEGREES_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", [pytest.param(f, s, id=f.__name__) for f, s in REVIEW_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_review_jobs_match_reference_sql(spark, sf_small, odd_dir, fn, sql, which):
+    folder = sf_small if which == "small" else odd_dir
+    assert_same(fn(spark, folder), duck(folder), sql)
