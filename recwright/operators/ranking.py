@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recwright.operators.rows import with_global_index
-from recwright.operators.sampling import unseen_at
+from recwright.operators.sampling import explode_slots, unseen_at
 
 
 def top_k(scored: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
@@ -58,10 +58,12 @@ def top_k_unseen(ranking: DataFrame, seen_positions: DataFrame, user: str, k: in
     position is found by binary search in the seen array, so the per-user lists
     are produced without joining the user against the whole ranking.
     """
-    shifted = F.transform(F.col("seen"), lambda x, i: x - i)
     n_lists = F.least(F.lit(k).cast("bigint"), F.lit(n_ranked).cast("bigint") - F.size("seen"))
-    picks = seen_positions.withColumn(
-        "_pos", F.transform(F.sequence(F.lit(0).cast("bigint"), n_lists - 1), lambda r: unseen_at(r, shifted))
-    ).withColumn("_pos", F.when(n_lists > 0, F.col("_pos")).otherwise(F.array().cast("array<bigint>")))
-    exploded = picks.select(user, F.posexplode("_pos").alias("_r", "pos"))
-    return exploded.join(ranking, "pos").withColumn("rank", (F.col("_r") + 1).cast("int")).drop("_r")
+    staged = seen_positions.withColumn("_shifted", F.transform(F.col("seen"), lambda x, i: x - i)) \
+        .withColumn("_n", n_lists)
+    picks = staged.withColumn(
+        "_pos", F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1),
+                            lambda r: unseen_at(r, F.col("_shifted")))
+    ).withColumn("_pos", F.when(F.col("_n") > 0, F.col("_pos")).otherwise(F.array().cast("array<bigint>")))
+    exploded = explode_slots(picks.select(user, "_pos"), "_pos", slot="rank", value="pos")
+    return exploded.join(ranking, "pos")

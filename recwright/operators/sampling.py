@@ -79,7 +79,8 @@ def draw_unseen(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: i
     whole pool.  Ranks are mapped to items before anything is exploded, so the
     seen array is never copied per output row.
     """
-    joined = cases.join(seen, user, "left").withColumn("seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
+    joined = spread(cases).join(seen, user, "left").withColumn(
+        "seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
     pool = F.lit(n_items).cast("bigint") - F.size("seen")
     n_col = F.lit(n).cast("bigint") if isinstance(n, int) else n.cast("bigint")
     if short_pool == "cap":
@@ -89,10 +90,10 @@ def draw_unseen(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: i
             F.raise_error(F.concat(F.lit("unseen pool smaller than the number of negatives for user "),
                                    F.col(user).cast("string"))).cast("bigint"))
     key_cols = [F.col(k) for k in keys]
-    ranks = distinct_ranks(pool, n_col, seed, purpose, key_cols)
-    shifted = _shifted(F.col("seen"))
-    items = F.transform(ranks, lambda r: unseen_at(r, shifted))
-    return joined.withColumn(out, items).drop("seen")
+    staged = joined.withColumn("_ranks", distinct_ranks(pool, n_col, seed, purpose, key_cols)) \
+        .withColumn("_shifted", _shifted(F.col("seen"))).drop("seen")
+    items = F.transform(F.col("_ranks"), lambda r: unseen_at(r, F.col("_shifted")))
+    return staged.withColumn(out, items).drop("_ranks", "_shifted")
 
 
 def draw_unseen_with_replacement(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: int, seed: int,
@@ -101,20 +102,34 @@ def draw_unseen_with_replacement(cases: DataFrame, seen: DataFrame, user: str, n
 
     An empty pool fails the job.
     """
-    joined = cases.join(seen, user, "left").withColumn("seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
+    joined = spread(cases).join(seen, user, "left").withColumn(
+        "seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
     pool = F.lit(n_items).cast("bigint") - F.size("seen")
     checked = F.when(pool > 0, pool).otherwise(
         F.raise_error(F.concat(F.lit("empty unseen pool for user "), F.col(user).cast("string"))).cast("bigint"))
     key_cols = [F.col(k) for k in keys]
-    shifted = _shifted(F.col("seen"))
+    staged = joined.withColumn("_pool", checked).withColumn("_shifted", _shifted(F.col("seen"))).drop("seen")
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(n)),
-        lambda d: unseen_at(F.pmod(seeded_hash(seed, purpose, *key_cols, d), checked), shifted),
+        lambda d: unseen_at(F.pmod(seeded_hash(seed, purpose, *key_cols, d), F.col("_pool")), F.col("_shifted")),
     )
-    return joined.withColumn(out, draws).drop("seen")
+    return staged.withColumn(out, draws).drop("_pool", "_shifted")
 
 
 def explode_slots(df: DataFrame, arr: str, slot: str = "slot", value: str = "value", first_slot: int = 1) -> DataFrame:
-    """One row per array element with its 0-based position plus ``first_slot``."""
-    exploded = df.select("*", F.posexplode(arr).alias("_pos", value)).drop(arr)
-    return exploded.withColumn(slot, (F.col("_pos") + first_slot).cast("int")).drop("_pos")
+    """One row per array element with its 0-based position plus ``first_slot``.
+
+    The elements are paired with their slots by ``transform`` and expanded with
+    ``inline``; a position-exploding generator over an array computed by
+    higher-order functions is several times slower.
+    """
+    rest = [c for c in df.columns if c != arr]
+    pairs = F.transform(F.col(arr), lambda x, i: F.struct((i + first_slot).cast("int").alias(slot), x.alias(value)))
+    return df.select(*rest, F.inline(pairs)).select(*rest, value, slot)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the shuffle partitions when it has fewer input
+    partitions, so per-row sampling work uses every core."""
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

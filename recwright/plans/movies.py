@@ -287,13 +287,13 @@ def unseen_movies(spark: SparkSession, folder: str, age: int = 1) -> DataFrame:
     df = ratings(spark, folder)
     viewers = table(spark, folder, "viewers").filter(F.col("age") == age).select(USER)
     catalog, n_items, seen = _catalog_and_seen(df)
-    chosen = seen.join(viewers, USER, "left_semi")
-    shifted = F.transform(F.col("seen"), lambda x, i: x - i)
-    m = F.lit(n_items).cast("bigint") - F.size("seen")
+    chosen = seen.join(viewers, USER, "left_semi").withColumn(
+        "_shifted", F.transform(F.col("seen"), lambda x, i: x - i)).withColumn(
+        "_m", F.lit(n_items).cast("bigint") - F.size("seen"))
     listed = chosen.withColumn(
-        "_u", F.when(m > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), m - 1),
-                                          lambda r: sampling.unseen_at(r, shifted))))
-    rows = listed.select(USER, F.explode("_u").alias("value"))
+        "_u", F.when(F.col("_m") > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1),
+                                                   lambda r: sampling.unseen_at(r, F.col("_shifted")))))
+    rows = sampling.explode_slots(listed.select(USER, "_u"), "_u").drop("slot")
     return _decode(rows, catalog).select(USER, F.col("_raw").alias(ITEM))
 
 
@@ -639,3 +639,9 @@ FROM movie_ratings r JOIN viewers v ON v.user_id = r.user_id JOIN movies m ON m.
 RATINGS_DELIMITED_ROUNDTRIP_SQL = "SELECT user_id, movie_id, rating, ts FROM movie_ratings"
 
 MOVIES_LATIN1_ROUNDTRIP_SQL = "SELECT movie_id, title, genres FROM movies"
+
+UNSEEN_MOVIES_SQL = """
+WITH users AS (SELECT DISTINCT r.user_id FROM movie_ratings r JOIN viewers v ON v.user_id = r.user_id WHERE v.age = 1),
+catalog AS (SELECT DISTINCT movie_id FROM movie_ratings WHERE movie_id IS NOT NULL)
+SELECT u.user_id, c.movie_id FROM users u CROSS JOIN catalog c
+WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.user_id = u.user_id AND r.movie_id = c.movie_id)"""

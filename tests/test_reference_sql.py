@@ -34,6 +34,7 @@ CASES = [
     (movies.ratings_with_viewers, movies.RATINGS_WITH_VIEWERS_SQL),
     (movies.ratings_delimited_roundtrip, movies.RATINGS_DELIMITED_ROUNDTRIP_SQL),
     (movies.movies_latin1_roundtrip, movies.MOVIES_LATIN1_ROUNDTRIP_SQL),
+    (movies.unseen_movies, movies.UNSEEN_MOVIES_SQL),
 ]
 
 
