@@ -22,12 +22,17 @@ def _read_layers(df: DataFrame, group: str) -> list[Layer]:
 
 
 def save_model(model: Model, path: str, epoch: int | None = None, optimizer: dict[str, DataFrame] | None = None,
-               mode: str = "errorifexists") -> None:
+               mode: str = "errorifexists", tables_written: bool = False) -> None:
     """Write embedding tables, dense layers, settings with the epoch, and optional
-    optimizer state tables under ``path``."""
+    optimizer state tables under ``path``.
+
+    ``tables_written`` says the embedding tables already lie in ``path``/users and
+    ``path``/items (a trainer wrote them there), so only the rest is written.
+    """
     spark = model.users.sparkSession
-    model.users.write.mode(mode).parquet(f"{path}/users")
-    model.items.write.mode(mode).parquet(f"{path}/items")
+    if not tables_written:
+        model.users.write.mode(mode).parquet(f"{path}/users")
+        model.items.write.mode(mode).parquet(f"{path}/items")
     head_w, head_b = model.head
     layers = model.mlp + [([list(head_w)], [float(head_b)])]
     groups = ["mlp"] * len(model.mlp) + ["head"]
