@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recwright.operators.rows import with_global_index
@@ -21,16 +21,18 @@ def sorted_dictionary(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
     return indexed
 
 
-def first_seen_dictionary(df: DataFrame, col: str, order: Sequence[str], name: str = "idx") -> DataFrame:
+def first_seen_dictionary(df: DataFrame, col: str, order: Sequence[str], name: str = "idx",
+                          carry: Sequence[Column] = ()) -> DataFrame:
     """(``col``, ``name``): distinct non-null ids numbered in order of first appearance.
 
     A row's place is given by ``order``, which must be unique per row; an id's
-    place is that of its earliest row.
+    place is that of its earliest row.  ``carry`` are further per-id aggregates,
+    kept as columns, so other per-id values need no second grouping of ``df``.
     """
     first = (
         df.filter(F.col(col).isNotNull())
         .groupBy(col)
-        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
+        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"), *carry)
     )
     indexed, _ = with_global_index(first, [F.col("_first"), F.col(col)], name=name)
     return indexed.drop("_first")

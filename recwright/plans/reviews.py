@@ -180,20 +180,29 @@ def review_holiday_flags(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("review_id", "country", "subdivision", "is_holiday")
 
 
-def social_context(joined: DataFrame) -> DataFrame:
-    """Per reviewer with a joined review: friend and elite-year counts, and seniority
-    against the latest date among all joined reviews."""
+def reviewer_fields() -> list:
+    """Reviewer fields that are the same on every joined review of a reviewer."""
+    return [F.first(c).alias(c) for c in ("friends", "elite", "yelping_since")]
+
+
+def _social_columns(users: DataFrame, joined: DataFrame, *keep: str) -> DataFrame:
+    """Friend and elite-year counts and seniority of per-reviewer rows that carry
+    the reviewer fields; seniority is against the latest date of ``joined``."""
     latest = joined.agg(F.year(F.max("date")).alias("_latest_year"))
-    users = joined.groupBy("user_id").agg(F.first("friends").alias("friends"), F.first("elite").alias("elite"),
-                                          F.first("yelping_since").alias("yelping_since"))
     return users.crossJoin(F.broadcast(latest)).select(
-        "user_id",
+        "user_id", *keep,
         calendar.list_length(F.col("friends")).alias("num_friends"),
         calendar.list_length(F.col("elite")).alias("num_elite"),
         (F.col("_latest_year") - F.year("yelping_since")).cast("int").alias("seniority"),
     )
 
 
+def social_context(joined: DataFrame) -> DataFrame:
+    """Per reviewer with a joined review: friend and elite-year counts, and seniority
+    against the latest date among all joined reviews."""
+    return _social_columns(joined.groupBy("user_id").agg(*reviewer_fields()), joined)
+
+
 def review_social(spark: SparkSession, folder: str) -> DataFrame:
     return social_context(review_star_join(spark, folder))
 
@@ -207,12 +216,15 @@ def context_table(revs: DataFrame, users: DataFrame, businesses: DataFrame, holi
         DataFrame, DataFrame, DataFrame]:
     """The 13-value review context table and its user and business dictionaries."""
     joined = star_join(revs, users, businesses).cache()
-    user_dict = ids.first_seen_dictionary(joined, "user_id", ["date", "review_id"], name="user_idx")
+    # One grouping by reviewer gives both the dense number and the social fields.
+    per_user = ids.first_seen_dictionary(joined, "user_id", ["date", "review_id"], name="user_idx",
+                                         carry=reviewer_fields())
+    user_dict = per_user.select("user_id", "user_idx")
     business_dict = ids.first_seen_dictionary(joined, "business_id", ["date", "review_id"], name="business_idx")
     ctx = calendar_context(joined)
     ctx = holiday_flags(ctx.select("*", *region()), holidays)
-    social = social_context(joined)
-    out = ctx.join(social, "user_id").join(user_dict, "user_id").join(business_dict, "business_id")
+    social = _social_columns(per_user, joined, "user_idx")
+    out = ctx.join(social, "user_id").join(business_dict, "business_id")
     cols = ["review_id", "user_idx", "business_idx", "stars", "latitude", "longitude", "isweekend", "daytime",
             "week_number", "season", "is_holiday", "num_friends", "num_elite", "seniority"]
     return out.select(*cols), user_dict, business_dict
