@@ -244,10 +244,13 @@ def negatives_for_training(df: DataFrame, n: int = 5, seed: int = 42, epoch: int
     rating, then ``n`` distinct never-rated movies, redrawn for each epoch.
 
     Catalog and seen movies come from ``universe`` (default ``df``), so training
-    rows can draw negatives outside the user's whole history.
+    rows can draw negatives outside the user's whole history.  A ``df`` that
+    already has its ``copy`` numbers (from ``number_copies`` over user, movie and
+    ts) is used as it is, so repeated epochs do not number it again.
     """
     catalog, n_items, seen = state or _catalog_and_seen(universe if universe is not None else df)
-    cases = number_copies(df, by=[USER, ITEM, TS]).withColumnRenamed(ITEM, "gt_movie")
+    numbered = df if "copy" in df.columns else number_copies(df, by=[USER, ITEM, TS])
+    cases = numbered.withColumnRenamed(ITEM, "gt_movie")
     keys = [USER, "gt_movie", TS, "copy"]
     pos = cases.select(*keys, F.lit(0).alias("slot"), F.col("gt_movie").alias(ITEM), F.lit(1).alias("label"),
                        F.col(RATING))
