@@ -13,7 +13,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, MapType, Strin
                                TimestampNTZType)
 
 from recwright.functions import calendar
-from recwright.operators import ids, profile
+from recwright.operators import ids, profile, ranking
 from recwright.operators.rows import broadcast_if_small
 from recwright.plans.tables import table
 from recwright.session import fresh_folder
@@ -104,6 +104,17 @@ def review_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).drop("_o")
 
 
+def review_degree_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors and businesses by falling number of distinct reviews, then ascending
+    id, with positions 1..n per role: the long-tail curves of the review data."""
+    df = reviews(spark, folder)
+    parts = []
+    for key, role in (("user_id", "user"), ("business_id", "business")):
+        ranked = ranking.degree_ranking(df, key)
+        parts.append(ranked.select(F.lit(role).alias("role"), F.col(key).alias("raw_id"), "degree", "position"))
+    return parts[0].unionByName(parts[1])
+
+
 def first_seen_id_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """Authors and businesses numbered in order of first review (date, then review_id)."""
     df = reviews(spark, folder)
@@ -304,6 +315,13 @@ bins AS (SELECT * FROM (VALUES ('user'), ('business')) AS x(role),
 SELECT bins.role, bins.bin, count(binned.bin) AS keys
 FROM bins LEFT JOIN binned ON binned.role = bins.role AND binned.bin = bins.bin GROUP BY bins.role, bins.bin"""
 
+REVIEW_DEGREE_RANKING_SQL = "WITH " + _DISTINCT_REVIEWS + """,
+d AS (SELECT 'user' AS role, user_id AS raw_id, count(*) AS degree FROM r GROUP BY user_id
+      UNION ALL
+      SELECT 'business' AS role, business_id AS raw_id, count(*) AS degree FROM r GROUP BY business_id)
+SELECT role, raw_id, degree, row_number() OVER (PARTITION BY role ORDER BY degree DESC, raw_id) AS position
+FROM d"""
+
 FIRST_SEEN_ID_DICTIONARIES_SQL = "WITH " + _DISTINCT_REVIEWS + """,
 fu AS (SELECT user_id AS raw_id, min((date, review_id)) AS f FROM r WHERE user_id IS NOT NULL GROUP BY user_id),
 fb AS (SELECT business_id AS raw_id, min((date, review_id)) AS f FROM r WHERE business_id IS NOT NULL
