@@ -99,6 +99,18 @@ def app_context_width(spark: SparkSession, folder: str) -> DataFrame:
     return profile.context_width(usage(spark, folder), CANDIDATE_CONTEXT)
 
 
+def app_degree_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """App users and apps by falling number of usage rows (repeated rows counted),
+    then ascending id, with positions 1..n per role: the long-tail curves of the
+    app usage data."""
+    df = usage(spark, folder)
+    parts = []
+    for key, role in (("user", "user"), ("item", "item")):
+        ranked = ranking.degree_ranking(df, key)
+        parts.append(ranked.select(F.lit(role).alias("role"), F.col(key).alias("raw_id"), "degree", "position"))
+    return parts[0].unionByName(parts[1])
+
+
 def top_apps_by_name(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` app names with the most usage rows."""
     named = usage(spark, folder).select("item").join(apps(spark, folder).select("item", "name"), "item")
@@ -264,6 +276,13 @@ APP_CONTEXT_WIDTH_SQL = "WITH w AS (" + "\nUNION ALL\n".join(
     for c in CANDIDATE_CONTEXT) + """)
 SELECT column_name, "distinct" FROM w UNION ALL SELECT 'total', CAST(sum("distinct") AS BIGINT) FROM w"""
 
+APP_DEGREE_RANKING_SQL = """
+WITH d AS (SELECT 'user' AS role, "user" AS raw_id, count(*) AS degree FROM app_usage GROUP BY "user"
+           UNION ALL
+           SELECT 'item' AS role, item AS raw_id, count(*) AS degree FROM app_usage GROUP BY item)
+SELECT role, raw_id, degree, row_number() OVER (PARTITION BY role ORDER BY degree DESC, raw_id) AS position
+FROM d"""
+
 TOP_APPS_BY_NAME_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY uses DESC, name) AS INTEGER) AS rank, name, uses
 FROM (SELECT a.name, count(*) AS uses FROM app_usage u JOIN apps a ON a.item = u.item

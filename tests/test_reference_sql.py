@@ -61,6 +61,7 @@ APP_CASES = [
     (apps.app_usage_column_profile, apps.APP_USAGE_COLUMN_PROFILE_SQL),
     (apps.app_context_width, apps.APP_CONTEXT_WIDTH_SQL),
     (apps.top_apps_by_name, apps.TOP_APPS_BY_NAME_SQL),
+    (apps.app_degree_ranking, apps.APP_DEGREE_RANKING_SQL),
     (apps.app_usage_tsv_roundtrip, apps.APP_USAGE_TSV_ROUNDTRIP_SQL),
     (apps.score_contextual, apps.SCORE_CONTEXTUAL_SQL),
     (apps.predict_rating, apps.PREDICT_RATING_SQL),
