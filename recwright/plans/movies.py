@@ -369,6 +369,36 @@ def popularity_ranking_metrics(spark: SparkSession, folder: str, k: int = 10) ->
                         F.avg("hit").alias("hr"), F.avg("rr").alias("mrr"), F.avg("ndcg").alias("ndcg"))
 
 
+def full_ranking_eval(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Mean HR, MRR and NDCG at ``k`` of train popularity when each latest test
+    rating is ranked against every catalog movie the user has not rated in train.
+
+    A movie's score is its number of train rows (0 if none); ties are pessimistic,
+    so the positive ranks below every candidate with an equal score.  The rank is
+    counted, not sorted per user: the movies scoring at least the positive's score
+    (read off one range-partitioned popularity ranking) minus the user's own train
+    movies among them.  The work grows with the users' histories, not with users
+    times catalog.
+    """
+    train, test = splits.split_parts(latest_split(ratings(spark, folder)))
+    catalog = ratings(spark, folder).select(ITEM).distinct()
+    scores = catalog.join(_train_counts(train), ITEM, "left").select(
+        ITEM, F.coalesce(F.col("score"), F.lit(0)).alias("score"))
+    ranked, _ = with_global_index(scores, [F.col("score").desc(), F.col(ITEM).asc()], name="_p")
+    at_least = ranked.groupBy(F.col("score").alias("gt_score")).agg((F.max("_p") + 1).alias("at_least"))
+    gt = scores.select(F.col(ITEM).alias("gt_movie"), F.col("score").alias("gt_score"))
+    cases = test.select(USER, F.col(ITEM).alias("gt_movie")).join(gt, "gt_movie").join(at_least, "gt_score")
+    seen = train.select(USER, ITEM).distinct().join(scores, ITEM)
+    above = (
+        seen.join(cases.select(USER, "gt_movie", "gt_score"), USER)
+        .filter((F.col(ITEM) != F.col("gt_movie")) & (F.col("score") >= F.col("gt_score")))
+        .groupBy(USER).agg(F.count(F.lit(1)).alias("seen_above"))
+    )
+    per_case = cases.join(above, USER, "left").withColumn(
+        "positive_rank", (F.col("at_least") - F.coalesce(F.col("seen_above"), F.lit(0))).cast("int"))
+    return metrics.single_relevant_means(per_case, "positive_rank", k)
+
+
 def graded_ndcg(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Linear- and exponential-gain NDCG at ``k`` of the popularity lists, ratings as relevance."""
     lin = _popularity_case_metrics(spark, folder, k, "linear").select(USER, F.col("ndcg").alias("lin"))
@@ -490,6 +520,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_
 s AS (SELECT user_id, movie_id, rating, ts,
              CASE WHEN rn = 1 AND n >= 2 THEN 'test' ELSE 'train' END AS split FROM r)"""
 
+FULL_RANKING_EVAL_SQL = "WITH " + _LATEST_SPLIT + """,
+pop AS (SELECT movie_id, count(*) AS score FROM s WHERE split = 'train' GROUP BY movie_id),
+sc AS (SELECT c.movie_id, coalesce(p.score, 0) AS score
+       FROM (SELECT DISTINCT movie_id FROM movie_ratings) c LEFT JOIN pop p USING (movie_id)),
+seen AS (SELECT DISTINCT user_id, movie_id FROM s WHERE split = 'train'),
+cases AS (SELECT t.user_id, t.movie_id AS gt_movie, sc.score AS gt_score
+          FROM s t JOIN sc USING (movie_id) WHERE t.split = 'test'),
+ranks AS (SELECT c.user_id, 1 + count(*) FILTER (WHERE m.movie_id <> c.gt_movie AND m.score >= c.gt_score
+                                                    AND NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = c.user_id
+                                                                    AND x.movie_id = m.movie_id)) AS positive_rank
+          FROM cases c CROSS JOIN sc m GROUP BY c.user_id)
+SELECT CAST(10 AS INTEGER) AS k, count(*) AS cases,
+       avg(CASE WHEN positive_rank <= 10 THEN 1.0 ELSE 0.0 END) AS hr,
+       avg(CASE WHEN positive_rank <= 10 THEN 1.0 / positive_rank ELSE 0.0 END) AS mrr,
+       avg(CASE WHEN positive_rank <= 10 THEN 1.0 / log2(positive_rank + 1) ELSE 0.0 END) AS ndcg
+FROM ranks"""
+
 MIN_DEGREE_FILTER_SQL = """
 SELECT * FROM movie_ratings
 WHERE user_id IN (SELECT user_id FROM movie_ratings GROUP BY user_id HAVING count(rating) > 5)"""

@@ -27,6 +27,7 @@ CASES = [
     (movies.top_k_unseen_popular, movies.TOP_K_UNSEEN_POPULAR_SQL),
     (movies.popularity_ranking_metrics, movies.POPULARITY_RANKING_METRICS_SQL),
     (movies.graded_ndcg, movies.GRADED_NDCG_SQL),
+    (movies.full_ranking_eval, movies.FULL_RANKING_EVAL_SQL),
     (movies.rating_errors, movies.RATING_ERRORS_SQL),
     (movies.split_coverage_audit, movies.SPLIT_COVERAGE_AUDIT_SQL),
     (movies.split_summary, movies.SPLIT_SUMMARY_SQL),
