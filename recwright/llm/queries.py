@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recwright.llm import (credentials, language, line_quality, packing, reference_dedup, suffix_dedup, vector_search,
+from recwright.llm import (credentials, language, line_quality, near_dedup, packing, reference_dedup, suffix_dedup, vector_search,
                             warc)
 from recwright.plans.tables import table
 
@@ -70,3 +70,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.token_pieces(table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(pieces)
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its smallest id."""
+    return near_dedup.near_duplicates(table(spark, sf_dir, "documents")).select(F.col("doc").alias("doc_id"), "class_id")
