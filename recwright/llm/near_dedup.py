@@ -166,7 +166,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = described.groupBy("content", "bands").agg(F.min("row").alias("row"))
     banded = materialize(alike.select("row", "content", F.explode("bands").alias("band")), "bands")
     heads = banded.groupBy("band").agg(F.min("content").alias("b"), F.max("content").alias("last")).filter("b != last")
-    edges = banded.join(heads, "band").select(F.col("content").alias("a"), "b").filter("a != b").distinct()
+    # a document is tied to the smallest head of its bands, and the other heads to that one: about one edge each
+    tied = banded.join(heads, "band").groupBy("content").agg(F.min("b").alias("b"), F.collect_set("b").alias("heads"))
+    edges = tied.select("b", F.explode(F.array_union("heads", F.array("content"))).alias("a")).filter("a != b").distinct()
     together = components(edges).select(F.col("node").alias("content"), F.col("root").alias("component"))
 
     picked = banded.groupBy("content").agg(F.min("row").alias("row")).join(together, "content")
