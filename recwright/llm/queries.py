@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recwright.llm import (credentials, language, line_quality, near_dedup, packing, reference_dedup, suffix_dedup, vector_search,
-                            warc)
+from recwright.llm import (credentials, language, line_quality, near_dedup, packing, piece_lattice, reference_dedup,
+                            suffix_dedup, vector_search, warc)
 from recwright.plans.tables import table
+from recwright.session import ship_library
 
 
 def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,3 +76,16 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, named by its smallest id."""
     return near_dedup.near_duplicates(table(spark, sf_dir, "documents")).select(F.col("doc").alias("doc_id"), "class_id")
+
+
+def segmented_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two best segmentations of each document into vocabulary pieces, and whether both decode to its text."""
+    ship_library(spark)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = F.coalesce("text", F.lit(""))
+    best = table(spark, sf_dir, "documents").select("doc_id", text.alias("text"), piece_lattice.encode_best(text, model, 2).alias("best"))
+    first, second = F.get("best", F.lit(0)), F.get("best", F.lit(1))
+    same = lambda found: piece_lattice.decode(found["ids"], model) == F.col("text")
+    return best.select("doc_id", (F.octet_length(first["ids"]) / 4).cast("bigint").alias("n_pieces"),
+                       F.crc32(first["ids"]).alias("ids_crc32"), first["score"].alias("score"), second["score"].alias("second_score"),
+                       (same(first) & F.coalesce(same(second), F.lit(True))).alias("round_trip"))
