@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 # Texts of a batch are processed in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
+# Where each different word of a run is worked on once, longer runs save work.
+WORD_RUN = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

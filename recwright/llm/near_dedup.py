@@ -138,7 +138,9 @@ def components(edges: DataFrame) -> DataFrame:
     Every round takes the smallest root among the neighbours and then that root's root, so
     long chains shorten quickly.  Rounds are written to the shared checkpoint folder.
     """
-    both = materialize(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    # written first: edges computed anew for each direction could differ and would not match
+    edges = materialize(edges.select("a", "b"), "edges")
+    both = materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
     roots = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
     while True:
         lowest = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("lowest"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recwright.llm.flat import runs
+from recwright.llm.flat import WORD_RUN, runs
 from recwright.llm.word_bpe import WordBpe
 from recwright.session import materialize, ship_library
 
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", m
     @F.arrow_udf(_PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
         parts = []
-        for part in runs([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        for part in runs([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", WORD_RUN):
             ids, first = _encoder(tokenizer_path).ids(part.column(0))
             size = np.diff(first) + 1
             joined = np.full(int(size.sum()), END_OF_DOCUMENT, "<u4")

@@ -30,7 +30,7 @@ from recwright.session import materialize, ship_library
 # More different sections around one anchor than this are matched by hash, not in one task.
 MOST_VARIANTS = 8192
 # Sections are matched together up to about this many bytes, and beyond it to the end of an anchor's group.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 ANCHOR_FIELDS = "row long, doc long, gram long, content long, start int, end int, byte_from int, byte_to int"
 SPAN_FIELDS = "row long, start int, end int"
