@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recwright.llm import credentials, line_quality, near_dedup, packing, reference_dedup
 from recwright.plans.tables import table
-from recwright.session import materialize
+from recwright.session import materialize, ship_library
 
 
 def _with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:
@@ -42,8 +42,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and other credentials by a mark."""
-    found = credentials.find_secrets(docs.select(F.struct("*").alias("doc"), "text"))
-    masked = found.select("doc", credentials.mask_secrets(F.col("text"), F.col("secrets")).alias("masked"))
+    ship_library(spark)
+    masked = docs.select(F.struct("*").alias("doc"), credentials.mask_secrets(F.col("text")).alias("masked"))
     return _with_text(docs, masked, "masked")
 
 

@@ -97,21 +97,23 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = 200) -> D
     return docs.withColumn("secrets", secret_spans(F.col(text_col).cast("string"), scope))
 
 
-def mask_secrets(text: Column, spans: Column, mask: str = "<secret>") -> Column:
-    """The text with each span, and spans that overlap, replaced by ``mask``."""
+def mask_secrets(text: Column, scope: int = 200, mask: str = "<secret>") -> Column:
+    """The text with each span found, and spans that overlap, replaced by ``mask``; null stays null."""
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def masked(texts: pa.Array) -> pa.Array:
         rows = []
-        for value, cuts in zip(texts.to_pylist(), found.to_pylist()):
-            if value is not None and cuts:
+        for value in texts:
+            value = value.as_py()
+            certain = certain_spans(value or "")
+            if cuts := sorted(certain + linked_spans(value or "", certain, scope)):
                 parts, at = [], 0
-                for cut in sorted(cuts, key=lambda x: x["start"]):
-                    if cut["start"] >= at:
-                        parts += [value[at: cut["start"]], mask]
-                    at = max(at, cut["end"])
+                for start, _, end in cuts:
+                    if start >= at:
+                        parts += [value[at:start], mask]
+                    at = max(at, end)
                 value = "".join(parts) + value[at:]
             rows.append(value)
         return pa.array(rows, pa.string())
 
-    return masked(text, spans)
+    return masked(text)

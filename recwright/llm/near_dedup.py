@@ -60,7 +60,7 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, n_texts
     time, step = np.zeros(len(text)), 0
     while len(text):
         step += 1
-        draw = mix(hashes + np.uint64(step) * np.uint64(0x9E3779B97F4A7C15))
+        draw = mix(hashes + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
         time = time - np.log1p(-(draw >> np.uint64(11)).astype(float) / (1 << 53)) / weight
         place = text * size + (mix(draw) % np.uint64(size)).astype(np.int64)
         arrival = time.view(np.uint64) & ~_TAG | mix(hashes) & _TAG
