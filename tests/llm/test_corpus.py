@@ -74,7 +74,7 @@ def test_repeated_bytes_and_words(docs, most_variants):
 
 @pytest.mark.parametrize("most_variants", [8192, 0])
 def test_first_copy_stays(spark, most_variants):
-    passage = "".join(random.Random(1).choice("abcdefgh") for _ in range(300))
+    passage = "".join(random.Random(1).choices("abcdefgh", k=300))
     rows = [(2, "x" + passage + "y"), (1, "head " + passage), (3, passage)]
     cut = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), window=50, most_variants=most_variants)
     assert {r.doc_id: bytes(r.kept).decode() for r in cut.collect()} == {1: "head " + passage, 2: "xy", 3: ""}
