@@ -81,7 +81,7 @@ def vocabulary(df: DataFrame, cols: Sequence[str], max_levels: int = 10_000) ->
     if not cols:
         return {}
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), _level_text(F.col(c)).alias("v")) for c in cols])).alias("s")).select("s.*")
+        F.struct(F.lit(c).alias("c"), _level_text(df, c).alias("v")) for c in cols])).alias("s")).select("s.*")
     levels = stacked.filter(F.col("v").isNotNull()).distinct()
     counts = levels.groupBy("c").count().collect()
     if any(r["count"] > max_levels for r in counts):
@@ -92,9 +92,11 @@ def vocabulary(df: DataFrame, cols: Sequence[str], max_levels: int = 10_000) ->
     return {c: sorted(v) for c, v in vocab.items()}
 
 
-def _level_text(c: Column) -> Column:
+def _level_text(df: DataFrame, c: str) -> Column:
     """Level text; booleans are spelled ``True`` and ``False``."""
-    return c.cast("string")
+    if dict(df.dtypes)[c] == "boolean":
+        return F.when(F.col(c), F.lit("True")).when(~F.col(c), F.lit("False"))
+    return F.col(c).cast("string")
 
 
 def one_hot(df: DataFrame, cols: Sequence[str], vocab: Mapping[str, Sequence[str]] | None = None,
@@ -102,12 +104,9 @@ def one_hot(df: DataFrame, cols: Sequence[str], vocab: Mapping[str, Sequence[str
     """Replace each column with 0/1 ints named ``<col>_<value>``, levels in the given
     (or sorted) order, appended last.  A null or unlisted value gives all zeros."""
     vocab = dict(vocab) if vocab is not None else vocabulary(df, cols)
-    types = dict(df.dtypes)
     indicators = []
     for c in cols:
-        text = F.col(c).cast("string")
-        if types.get(c) == "boolean":
-            text = F.when(F.col(c), F.lit("True")).when(~F.col(c), F.lit("False"))
+        text = _level_text(df, c)
         for v in vocab[c]:
             indicators.append(F.coalesce((text == F.lit(v)).cast("int"), F.lit(0)).alias(f"{c}_{v}"))
     base = [c for c in df.columns if keep or c not in cols]

@@ -99,16 +99,3 @@ def with_global_index(df: DataFrame, order: Sequence[Column | str], name: str =
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (pid + 1).cast("int"))
     local = F.col("_gpos").bitwiseAND(F.lit((1 << 33) - 1))
     return ranged.withColumn(name, offset + local).drop("_gpos"), running
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond that size the join is left to the planner, which shuffles both sides.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df

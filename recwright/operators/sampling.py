@@ -79,7 +79,7 @@ def draw_unseen(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: i
     whole pool.  Ranks are mapped to items before anything is exploded, so the
     seen array is never copied per output row.
     """
-    joined = spread(cases).join(seen, user, "left").withColumn(
+    joined = cases.join(seen, user, "left").withColumn(
         "seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
     pool = F.lit(n_items).cast("bigint") - F.size("seen")
     n_col = F.lit(n).cast("bigint") if isinstance(n, int) else n.cast("bigint")
@@ -102,7 +102,7 @@ def draw_unseen_with_replacement(cases: DataFrame, seen: DataFrame, user: str, n
 
     An empty pool fails the job.
     """
-    joined = spread(cases).join(seen, user, "left").withColumn(
+    joined = cases.join(seen, user, "left").withColumn(
         "seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
     pool = F.lit(n_items).cast("bigint") - F.size("seen")
     checked = F.when(pool > 0, pool).otherwise(
@@ -126,10 +126,3 @@ def explode_slots(df: DataFrame, arr: str, slot: str = "slot", value: str = "val
     rest = [c for c in df.columns if c != arr]
     pairs = F.transform(F.col(arr), lambda x, i: F.struct((i + first_slot).cast("int").alias(slot), x.alias(value)))
     return df.select(*rest, F.inline(pairs)).select(*rest, value, slot)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the shuffle partitions when it has fewer input
-    partitions, so per-row sampling work uses every core."""
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

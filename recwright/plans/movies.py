@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recwright.operators import filters, ids, metrics, ranking, sampling, splits
-from recwright.operators.rows import broadcast_if_small, number_copies, with_global_index
+from recwright.operators.rows import number_copies, with_global_index
 from recwright.plans.tables import table
 from recwright.session import fresh_folder, materialize
 from recwright.sources import delimited, exchange

@@ -138,7 +138,7 @@ def prepare_contextual_reviews(spark: SparkSession, folder: str, k: int = 2, see
 
 
 def prepare_implicit(df: DataFrame, user: str, item: str, rating: str, n: int = 99, seed: int = 42,
-                     short_pool: str = "cap") -> tuple[DataFrame, DataFrame, DataFrame]:
+                     short_pool: str = "error") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Binarize, hold out one row per user with two or more, fix ``n`` test negatives
     outside each user's whole history, and summarize the split.
 

@@ -14,7 +14,6 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, MapType, Strin
 
 from recwright.functions import calendar
 from recwright.operators import ids, profile, ranking
-from recwright.operators.rows import broadcast_if_small
 from recwright.plans.tables import table
 from recwright.session import fresh_folder
 from recwright.sources import delimited, exchange, json_lines
@@ -38,9 +37,6 @@ BUSINESS_SCHEMA = StructType([
 # Canadian province and territory codes; every other state code is taken as a US state.
 CANADIAN_CODES = ["AB", "BC", "MB", "NB", "NL", "NS", "NT", "NU", "ON", "PE", "QC", "SK", "YT"]
 
-# The largest holiday calendar broadcast to every task (regions x years x holidays).
-MAX_CALENDAR_ROWS = 1_000_000
-
 
 def distinct_reviews(df: DataFrame) -> DataFrame:
     """One row per review_id; copies are identical, so any one stands for all."""
@@ -175,8 +171,6 @@ def holiday_flags(df: DataFrame, holidays: DataFrame, ts: str = "date") -> DataF
         "country", F.col("day").alias("_day"), F.lit(True).alias("_national")).distinct()
     regional = holidays.filter(F.col("subdivision").isNotNull()).select(
         "country", "subdivision", F.col("day").alias("_day"), F.lit(True).alias("_regional")).distinct()
-    national = broadcast_if_small(national, MAX_CALENDAR_ROWS)
-    regional = broadcast_if_small(regional, MAX_CALENDAR_ROWS)
     dated = df.withColumn("_day", F.to_date(F.col(ts)))
     flagged = dated.join(national, ["country", "_day"], "left").join(regional, ["country", "subdivision", "_day"], "left")
     return flagged.withColumn("is_holiday", F.coalesce(F.col("_national"), F.col("_regional"), F.lit(False))) \

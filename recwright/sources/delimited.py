@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Keep text exactly as written: no trimming, no quoting of plain fields.
 _VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -32,11 +33,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
                    null_tokens: Sequence[str] = ("NA",), encoding: str = "UTF-8", quote: bool = True,
                    columns: Sequence[str] | None = None, limit: int | None = None,
                    multiline: bool = False) -> DataFrame:
-    """Read delimited text with ``schema``; fields equal to the first null token are null.
+    """Read delimited text with ``schema``; fields equal to a null token are null.
 
     ``multiLine`` is opt-in because it stops Spark from splitting large files.
     """
-    reader = spark.read.schema(schema).options(**_VERBATIM).option("sep", sep).option("header", str(header).lower())
+    several = len(null_tokens) > 1  # Spark's reader knows one token, so types come after the others are replaced
+    plain = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    reader = spark.read.schema(plain if several else schema).options(**_VERBATIM).option("sep", sep).option("header", str(header).lower())
     reader = reader.option("encoding", encoding).option("mode", "FAILFAST").option("multiLine", str(multiline).lower())
     if null_tokens:
         reader = reader.option("nullValue", null_tokens[0])
@@ -45,8 +48,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     else:
         reader = reader.option("quote", "")
     df = reader.csv(path)
-    for token in list(null_tokens)[1:]:
-        df = df.replace(token, None, subset=[f.name for f in schema.fields if f.dataType.simpleString() == "string"])
+    if several:
+        df = df.select(*[F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name)).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
     if columns:
         df = df.select(*columns)
     if limit is not None:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 
 def write_split(split: DataFrame, folder: str, name: str, context_names: Sequence[str], user: str = "user",
                 item: str = "item", rating: str = "rating", context: str = "context",
                 split_col: str = "split") -> None:
     """Each split as headerless, index-free TSV: user, item, rating, then the context
-    values, in ``<folder>/<name>.<split>.rating``; plus a position-to-name manifest."""
+    values, in ``<folder>/<name>.<split>.rating``; plus a position-to-name manifest.
+
+    A null is written as an empty field, so later values keep their places."""
     width = len(context_names)
     cols = [F.col(user).cast("string"), F.col(item).cast("string"), F.col(rating).cast("double").cast("string")]
     cols += [F.element_at(F.col(context), j + 1).cast("string") for j in range(width)]
-    lines = split.select(F.col(split_col), F.concat_ws("\t", *cols).alias("value"))
+    lines = split.select(F.col(split_col), F.concat_ws("\t", *[F.coalesce(c, F.lit("")) for c in cols]).alias("value"))
     for part in ("train", "test"):
         lines.filter(F.col(split_col) == part).select("value").write.text(f"{folder}/{name}.{part}.rating")
     names = [user, item, rating] + list(context_names)
@@ -28,9 +28,11 @@ def write_split(split: DataFrame, folder: str, name: str, context_names: Sequenc
 
 def read_split(spark: SparkSession, folder: str, name: str, part: str, user: str = "user", item: str = "item",
                rating: str = "rating", context: str = "context") -> DataFrame:
-    """Load ``<name>.<part>.rating``: column 0 user, 1 item, 2 rating, the rest the context."""
+    """Load ``<name>.<part>.rating``: column 0 user, 1 item, 2 rating, the rest the context.
+
+    Empty fields are null."""
     lines = spark.read.text(f"{folder}/{name}.{part}.rating")
-    fields = F.split(F.col("value"), "\t")
+    fields = F.transform(F.split(F.col("value"), "\t"), lambda v: F.nullif(v, F.lit("")))
     return lines.select(
         fields.getItem(0).cast("bigint").alias(user),
         fields.getItem(1).cast("bigint").alias(item),
@@ -80,11 +82,3 @@ def write_manifest(df: DataFrame, path: str) -> None:
     """A table of (position, name, type) for the columns of ``df``."""
     rows = [(i, n, t) for i, (n, t) in enumerate(df.dtypes)]
     df.sparkSession.createDataFrame(rows, "position int, name string, type string").coalesce(1).write.json(path)
-
-
-def settings_json(settings: dict) -> str:
-    return json.dumps(settings, sort_keys=True)
-
-
-SPLIT_SCHEMA = StructType([StructField("user", LongType()), StructField("item", LongType()),
-                           StructField("rating", DoubleType()), StructField("split", StringType())])

@@ -37,7 +37,7 @@ def _path_expr(path: list[str]) -> str:
     return "$" + "".join("['" + p.replace("\\", "\\\\").replace("'", "\\'") + "']" for p in path)
 
 
-def json_leaf_paths(df: DataFrame, col: str, max_depth: int = 64) -> DataFrame:
+def json_leaf_paths(df: DataFrame, col: str) -> DataFrame:
     """(path, keys): distinct dotted paths, and their key lists, to leaves over all records of variant ``col``.
 
     An empty object adds nothing; a key that is null in one record and an object
@@ -45,7 +45,7 @@ def json_leaf_paths(df: DataFrame, col: str, max_depth: int = 64) -> DataFrame:
     """
     level = df.select(F.array().cast("array<string>").alias("_keys"), F.col(col).alias("_v"))
     leaves = None
-    for _ in range(max_depth):
+    while True:
         entries = level.select("_keys", F.explode(_as_object(F.col("_v"))).alias("_k", "_v"))
         entries = entries.select(F.concat("_keys", F.array("_k")).alias("_keys"), "_v")
         is_obj = _as_object(F.col("_v")).isNotNull()

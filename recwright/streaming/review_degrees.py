@@ -34,13 +34,9 @@ def _writer(table_path: str):
 
 
 def start(spark: SparkSession, source: str, schema: StructType, table_path: str, checkpoint: str,
-          files_per_trigger: int | None = None, available_now: bool = True,
-          file_glob: str | None = None) -> StreamingQuery:
-    """Start the counting query over the parquet files in folder ``source`` (only
-    those matching ``file_glob`` when given)."""
+          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the counting query over the parquet files in ``source``, a folder or path pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     counts = business_degree_stream(reader.parquet(source))

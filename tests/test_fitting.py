@@ -3,6 +3,8 @@ the best epoch's model stays loadable."""
 
 from __future__ import annotations
 
+import pytest
+
 from recwright.plans import fitting
 from recwright.session import fresh_folder
 from recwright.sources import models as model_io
@@ -19,21 +21,28 @@ def _check_ranking(rows, epochs):
 
 def test_gmf_run_resumes_and_keeps_best(spark, sf_tiny):
     run = fresh_folder(spark, "test_fit_gmf")
-    rows = fitting.fit_gmf(spark, sf_tiny, epochs=2, run_dir=run).collect()
+    rows = fitting.fit_gmf(spark, sf_tiny, epochs=2, run_dir=run, short_pool="cap").collect()
     _check_ranking(rows, 2)
-    resumed = fitting.fit_gmf(spark, sf_tiny, epochs=3, run_dir=run).collect()
+    # what a run leaves that was stopped while it wrote a model
+    spark.range(1).write.parquet(f"{fitting.model_dir(run, 3)}/users")
+    resumed = fitting.fit_gmf(spark, sf_tiny, epochs=3, run_dir=run, short_pool="cap").collect()
     _check_ranking(resumed, 3)
     assert [r["hr"] for r in resumed[:3]] == [r["hr"] for r in rows]
     best = fitting.best_model_dir(spark, run)
-    best_epoch = int(best.rsplit("=", 1)[1])
+    best_epoch = int(best.rsplit("=", 1)[1].split("-")[0])
     hrs = [r["hr"] for r in resumed]
     assert hrs[best_epoch] == max(hrs[:best_epoch + 1])
     model = model_io.load_model(spark, best)
     assert model.users.count() > 0 and model.items.count() > 0
-    latest = model_io.load_model(spark, fitting.model_dir(run, 3))
+    latest = model_io.load_model(spark, fitting._saved_models(spark, run)[3])
     assert latest.users.count() == model.users.count()
 
 
+def test_short_pool_stops_training(spark, sf_tiny):
+    with pytest.raises(Exception, match="unseen pool smaller"):
+        fitting.fit_gmf(spark, sf_tiny, epochs=0)
+
+
 def test_autoencoder_run_best_is_loadable(spark, sf_tiny):
     run = fresh_folder(spark, "test_fit_ae")
     rows = fitting.fit_autoencoder(spark, sf_tiny, epochs=2, run_dir=run).collect()

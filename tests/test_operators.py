@@ -12,7 +12,8 @@ from recwright.functions import calendar, encoders
 from recwright.functions.hashing import seeded_hash, seeded_hash_value
 from recwright.operators import filters, ids, metrics, profile, sampling, scoring, splits
 
-PRUNING_ROWS = {0: [0, 1, 5, 7, 6], 2: [0, 1, 7], 3: [0, 2, 7, 5, 1, 6], 4: [0, 1, 7, 5, 0, 6], 5: [0, 1, 5, 6, 8]}
+# three users who share three items, and a tail of users that falls away one after another
+PRUNING_ROWS = {1: [10, 11, 12], 2: [10, 11, 12], 3: [10, 11, 12], 4: [10, 20], 5: [20, 21], 6: [21]}
 
 
 @pytest.fixture(scope="module")
@@ -26,20 +27,25 @@ def _shape(df):
     return tuple(r)
 
 
-@pytest.mark.parametrize("k,expected", [(1, (23, 5, 5)), (2, (23, 5, 5)), (3, (17, 4, 4)), (4, (0, 0, 0))])
+@pytest.mark.parametrize("k,expected", [(0, (14, 6, 5)), (1, (9, 3, 3)), (2, (9, 3, 3)), (3, (0, 0, 0))])
 def test_k_core_fixture(pruning, k, expected):
     assert _shape(filters.k_core(pruning, "user", "item", k, rating="rating")) == expected
 
 
 def test_k_core_is_idempotent(pruning):
-    once = filters.k_core(pruning, "user", "item", 3, rating="rating")
-    twice = filters.k_core(once, "user", "item", 3, rating="rating")
+    once = filters.k_core(pruning, "user", "item", 1, rating="rating")
+    twice = filters.k_core(once, "user", "item", 1, rating="rating")
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_k_core_runs_until_nothing_changes(spark):
+    chain = [(u, i) for u in range(205) for i in (u, u + 1)]  # each round takes one user off either end
+    assert filters.k_core(spark.createDataFrame(chain, "user long, item long").coalesce(1), "user", "item", 1).count() == 0
+
+
 @pytest.fixture(scope="module")
 def coverage(spark):
-    pairs = [(0, 1), (0, 2), (3, 4), (1, 5), (2, 4), (3, 5)]
+    pairs = [(7, 8), (7, 9), (8, 9), (10, 7), (11, 9)]
     rows = [(u, i, 1.0, t) for u, items in enumerate(pairs) for t, i in enumerate(items)]
     return spark.createDataFrame(rows, "user long, item long, rating double, ts long")
 
@@ -49,15 +55,15 @@ def test_split_thresholds_on_degree_two_users(coverage):
         return df.filter(F.col("split") == "test").count()
 
     assert n_test(splits.leave_k_out(coverage, "user", 1)) == 0
-    assert n_test(splits.leave_one_out(coverage, "user")) == 6
-    assert n_test(splits.keep_one_in(coverage, "user")) == 6
-    assert n_test(splits.random_split(coverage, 0.2)) == 3
+    assert n_test(splits.leave_one_out(coverage, "user")) == 5
+    assert n_test(splits.keep_one_in(coverage, "user")) == 5
+    assert n_test(splits.random_split(coverage, 0.2)) == 2
 
 
 def test_split_audit_finds_cold_items(coverage):
     first = splits.latest_holdout(coverage.withColumn("ts", -F.col("ts")), "user", ["ts", "item", "rating"])
     audit = splits.split_audit(first, "item", "item").first()
-    assert (audit["only_train"], audit["only_test"], audit["both"]) == (2, 2, 2)
+    assert (audit["only_train"], audit["only_test"], audit["both"]) == (1, 2, 2)
 
 
 def test_clean_and_binarize(spark):
@@ -151,11 +157,11 @@ def test_binary_metrics(spark):
 
 
 def test_graded_metrics(spark):
-    ranked, truth = _ranked(spark, [1, 2, 3], [(1, 5), (2, 3), (3, 7)])
+    ranked, truth = _ranked(spark, [1, 2, 3], [(1, 4), (2, 1), (3, 6)])
     lin = metrics.ranked_metrics(ranked, truth, ["case"], "item", 10, rel="rel", gain="linear").first()
     exp = metrics.ranked_metrics(ranked, truth, ["case"], "item", 10, rel="rel", gain="exponential").first()
-    assert (round(lin["dcg"], 6), round(lin["idcg"], 6), round(lin["ndcg"], 6)) == (10.392789, 11.654649, 0.891729)
-    assert (round(exp["dcg"], 6), round(exp["idcg"], 6), round(exp["ndcg"], 6)) == (101.047438, 152.189752, 0.663957)
+    assert (round(lin["dcg"], 6), round(lin["idcg"], 6), round(lin["ndcg"], 6)) == (7.63093, 9.023719, 0.845652)
+    assert (round(exp["dcg"], 6), round(exp["idcg"], 6), round(exp["ndcg"], 6)) == (49.26186, 75.094876, 0.655995)
 
 
 def test_rating_errors(spark):
