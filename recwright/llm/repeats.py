@@ -167,7 +167,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, unit: str, windo
     ship_library(docs.sparkSession)
     texts = keyed(docs, id_col, text_col)
     found = materialize(texts.mapInArrow(_anchor_rows(unit, window, gram), ANCHOR_FIELDS), "anchors")
-    twice = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    # written first: a join straight after the count would keep a frequent anchor in one task
+    twice = materialize(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram"), "repeated-grams")
     found = materialize(found.join(twice, "gram", "left_semi"), "repeated-anchors")
 
     # sections of equal text: all but the first are settled here
