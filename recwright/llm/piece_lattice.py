@@ -262,7 +262,7 @@ def encode_best(text: Column, model_path: str, n: int = 2) -> Column:
     @F.arrow_udf("array<struct<score: double, ids: binary>>")
     def encoded(texts: pa.Array) -> pa.Array:
         rows = []
-        for part in runs([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", WORD_RUN):
+        for part in runs([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", WORD_RUN // 4):
             rows += [[(s, i.tobytes()) for s, i in zip(*found)] for found in _lattice(model_path).segment(part.column(0), n)]
         flat = [x for row in rows for x in row]
         values = pa.StructArray.from_arrays([pa.array([x[0] for x in flat], pa.float64()), pa.array([x[1] for x in flat], pa.binary())],
