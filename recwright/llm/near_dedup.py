@@ -6,9 +6,10 @@ random signature places; the first arrival at a place wins it.  Two signatures a
 place with the probability Jaccard similarity of the documents.  Late arrivals cannot win
 any more, so most shingles stop after one.
 
-Documents with an equal band of places are candidates.  Candidates that hang together are
-compared on their whole shingle sets, and those linked by a similarity of at least 0.8,
-directly or through others, are one class.
+Documents with an equal band of places are candidates.  Copies that differ in how often a
+line repeats have unlike weights, so a second signature, in which every shingle weighs 1,
+gives bands too.  Candidates that hang together are compared on their whole shingle sets,
+and those linked by a similarity of at least 0.8, directly or through others, are one class.
 """
 
 from __future__ import annotations
@@ -71,22 +72,33 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, n_texts
     return (first & _TAG).reshape(n_texts, size)
 
 
+def band_keys(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
+    """A hash of each band of each text's signature."""
+    tags = signatures(text, hashes, weight, n_texts, BANDS * ROWS).reshape(n_texts, BANDS, ROWS)
+    factors = np.cumprod(np.full(ROWS, 0xD1342543DE82EF95, np.uint64))
+    return mix((tags * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``content``, which is equal for equal shingle sets, and the ``bands`` of each text."""
     for part in runs(batches, "text"):
         text, hashes, count = shingles(part.column("text"))
         n = part.num_rows
-        tags = signatures(text, hashes, count.astype(float), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
-        factors = np.cumprod(np.full(ROWS, 0xD1342543DE82EF95, np.uint64))
-        bands = mix((tags * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        weighted = band_keys(text, hashes, count.astype(float), n)
+        # without repeated shingles both signatures are the same
+        repeats = np.bincount(text[count > 1], minlength=n) > 0
+        inside, place = repeats[text], np.cumsum(repeats) - 1
+        plain = weighted.copy()
+        plain[repeats] = band_keys(place[text[inside]], hashes[inside], np.ones(inside.sum()), int(repeats.sum()))
         total = np.r_[np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64)]
         first = np.searchsorted(text, np.arange(n + 1))
         content = mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
-        filled = np.diff(first) > 0
-        ends = np.r_[0, np.cumsum(filled * BANDS)].astype(np.int32)
+        filled = np.diff(first)[:, None] > 0
+        given = np.hstack([np.repeat(filled, BANDS, axis=1), filled & (plain != weighted)])
+        ends = np.r_[0, np.cumsum(given.sum(axis=1))].astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [part.column("row"), part.column("doc"), pa.array(content),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[filled].ravel().view(np.int64)))],
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.hstack([weighted, plain])[given].view(np.int64)))],
             names=["row", "doc", "content", "bands"])
 
 

@@ -106,6 +106,17 @@ def test_near_duplicates(spark, most_together):
     assert near_dedup.keep_one(frame).count() == len({c for _, c in expected})
 
 
+def test_copies_whose_repeated_lines_differ_in_number(spark):
+    rnd = random.Random(8)
+    text = lambda n: " ".join(f"w{rnd.randint(0, 50_000)}" for _ in range(n))
+    rows = []
+    for i in range(0, 40, 2):
+        body, line = text(200), text(10)
+        rows += [(i, f"{body}\n{line}"), (i + 1, body + f"\n{line}" * rnd.choice([20, 40, 80]))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc: r.class_id for r in got} == {i: i - i % 2 for i in range(40)}
+
+
 def test_edges_in_any_order_make_components(spark):
     edges = spark.createDataFrame([(5, 4), (3, 4), (2, 3), (9, 8), (7, 7), (1, 2)], "a long, b long")
     assert {(r.node, r.root) for r in near_dedup.components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (7, 7), (8, 8), (9, 8)}
