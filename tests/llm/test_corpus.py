@@ -137,6 +137,13 @@ def test_secrets():
     assert kinds(f"login: someone {'.' * 300} {weak}") == []
 
 
+def test_links_and_names_are_no_secrets():
+    page = "User: alice wrote on example.com/2021/05/some-long-title about Gardens"
+    assert kinds(page) == []
+    assert kinds("User: alice set someLongAttributeName=5") == []
+    assert kinds("User: alice has ABCDEFGHIJ0123456789KL and more") == []
+
+
 def test_line_counts_and_labels():
     texts = ["a b c d e f a b c d e\nx\nx\n\n", None, "", "é# |\n", "one\ntwo"]
     lines = line_quality.Lines(pa.array(texts))
