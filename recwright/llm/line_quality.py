@@ -154,29 +154,38 @@ def fit_lines(features: list[np.ndarray], content: list[bool], steps: int = 150,
     return LineModel(tuple(map(float, theta[:-2])), float(theta[-2]), float(theta[-1]))
 
 
+def run_start(count: int, most: int, draw: int) -> int:
+    """Where a run of ``most`` of ``count`` lines starts; the first and last lines are drawn as often as others."""
+    return max(0, min(draw % max(1, count + most - 1) - most + 1, count - most))
+
+
 def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      quality_col: str = "quality", most_docs: int = 1000, most_lines: int = 60) -> LineModel:
     """A line model from labelled documents (1 good, 0 bad).
 
     It is fitted on at most ``most_docs`` documents of each label, those with the
-    smallest hashed ids, and on at most ``most_lines`` lines of each.  Without
-    documents of both labels, every line counts as content.
+    smallest hashed ids, and on a run of at most ``most_lines`` lines of each, from a
+    hashed position on.  Without documents of both labels, every line counts as content.
     """
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
-    def lines(texts: pa.Array) -> pa.Array:
-        found = [Lines(part.column(0)) for part in runs([pa.RecordBatch.from_arrays([texts], names=["text"])], "text")]
-        return pa.array([x.features[a:b][:most_lines].ravel() for x in found
-                         for a, b in zip(*(lambda t: (t[:-1], t[1:]))(np.searchsorted(x.text, np.arange(len(x.n_words) + 1))))],
-                        pa.list_(pa.float64()))
+    def lines(texts: pa.Array, draws: pa.Array) -> pa.Array:
+        found = []
+        for part in runs([pa.RecordBatch.from_arrays([texts, draws], names=["text", "draw"])], "text"):
+            x = Lines(part.column("text"))
+            first = np.searchsorted(x.text, np.arange(len(x.n_words) + 1)).tolist()
+            for a, b, draw in zip(first[:-1], first[1:], part.column("draw").to_pylist()):
+                a += run_start(b - a, most_lines, draw)
+                found.append(x.features[a: min(b, a + most_lines)].ravel())
+        return pa.array(found, pa.list_(pa.float64()))
 
     picked = labels.filter(F.col(quality_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(quality_col).alias("good"), F.xxhash64(id_col).alias("draw"))
     chosen = picked.filter("good = 1").orderBy("draw", "id").limit(most_docs).unionByName(
         picked.filter("good = 0").orderBy("draw", "id").limit(most_docs))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-            .select("id", "good", "draw", lines("text").alias("lines")).orderBy("draw", "id").limit(2 * most_docs).collect())
+            .select("id", "good", "draw", lines("text", "draw").alias("lines")).orderBy("draw", "id").limit(2 * most_docs).collect())
     rows = [r for r in rows if r["lines"]]
     return fit_lines([np.reshape(r["lines"], (-1, len(FEATURES))) for r in rows], [r["good"] == 1 for r in rows])
 

@@ -159,6 +159,18 @@ def test_line_counts_and_labels():
         assert tuple(line_quality.label_lines(scores.tolist(), [0] * 6, model)) == best
 
 
+def test_boilerplate_at_the_end_of_long_documents_is_learned(spark):
+    clean, marks = "these are plain words of a story", "<<|| MENU || 12 ## 34 >>"
+    rows = [(i, "\n".join([clean] * 80 + [marks if i % 2 else clean] * 120)) for i in range(60)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], "doc_id long, quality int")
+    model = line_quality.train_line_model(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    pages = spark.createDataFrame([(0, "\n".join([clean] * 50)), (1, "\n".join([marks] * 50))], "doc_id long, text string")
+    share = {r.doc_id: r.content_share for r in line_quality.judge_documents(pages, model).collect()}
+    assert share[0] > 0.9 and share[1] < 0.1
+    starts = [line_quality.run_start(200, 60, draw) for draw in range(259)]
+    assert min(starts) == 0 and max(starts) == 140 and starts.count(0) == starts.count(140) == 60
+
+
 def test_languages_on_held_out_rows(spark, sf_small):
     table = spark.read.parquet(f"{sf_small}/documents.parquet")
     samples = language.sample_languages(table.filter("doc_id % 3 != 1"))
