@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recwright.llm import (credentials, language, line_quality, near_dedup, packing, piece_lattice, reference_dedup,
-                            suffix_dedup, vector_search, warc)
+from recwright.llm import (credentials, filter_audit, hard_negatives, language, line_quality, line_runs, near_dedup, packing,
+                            piece_lattice, reference_dedup, suffix_dedup, vector_search, warc)
 from recwright.plans.tables import table
 from recwright.session import ship_library
 
@@ -89,3 +89,23 @@ def segmented_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best.select("doc_id", (F.octet_length(first["ids"]) / 4).cast("bigint").alias("n_pieces"),
                        F.crc32(first["ids"]).alias("ids_crc32"), first["score"].alias("score"), second["score"].alias("second_score"),
                        (same(first) & F.coalesce(same(second), F.lit(True))).alias("round_trip"))
+
+
+def documents_without_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of each document without the lines that ten documents or more hold."""
+    cut = line_runs.drop_common_lines(table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters keep and remove in each language, in every order of applying them."""
+    cells = filter_audit.failures_of_text(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return filter_audit.audit_filters(cells, "ABCDE")
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; each seventh label is moved on by one, as label noise."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, sf_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), noisy.alias("label"), vector_search.whole_terms(F.col("embedding"), 256.0).alias("vec"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 50 == 0)
