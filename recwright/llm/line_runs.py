@@ -30,9 +30,13 @@ def wide_hash(value: Column) -> Column:
 def line_hashes(text: Column, min_chars: int = 1) -> Column:
     """For each line of ``text``, the hash of the line without outer white space and with A-Z
     in lower case; null for lines of fewer than ``min_chars`` characters."""
-    lines = F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), "\n")
-    keys = F.transform(lines, lambda line: F.btrim(line, F.lit(SPACE)))
-    return F.transform(keys, lambda key: F.when(F.length(key) >= min_chars, wide_hash(key)))
+    def key(line: Column) -> Column:
+        # lower() is much faster, and changes only A-Z where all characters are single bytes
+        ascii_only = F.octet_length(line) == F.length(line)
+        line = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+        return F.btrim(line, F.lit(SPACE))
+
+    return F.transform(F.transform(F.split(text, "\n"), key), lambda key: F.when(F.length(key) >= min_chars, wide_hash(key)))
 
 
 @dataclass
@@ -80,12 +84,15 @@ class LineRuns:
         return total.filter(F.col("docs") >= self.common_from).select("hi", "lo")
 
 
-def _without(lines: Column, dropped: Column) -> Column:
-    """The text of ``lines`` without those at the ascending positions ``dropped``: what lies between them, joined."""
-    before = F.concat(F.array(F.lit(-1)), dropped)
-    after = F.concat(dropped, F.array(F.size(lines)))
-    between = F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))
-    return F.array_join(F.flatten(between), "\n")
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines at the ascending positions ``dropped``."""
+    lines = F.split(text, "\n")
+    before, after = F.concat(F.array(F.lit(-1)), dropped), F.concat(dropped, F.array(F.size(lines)))
+    gone = F.flatten(F.zip_with(before, after, lambda a, b: F.concat(F.array_repeat(F.lit(False), b - a - 1), F.array(F.lit(True)))))
+    # both arrays are bound once, so that they are not built anew for each line; joining leaves out nulls
+    bound = F.array(F.struct(lines.alias("lines"), gone.alias("gone")))
+    return F.transform(bound, lambda x: F.array_join(
+        F.transform(x["lines"], lambda line, at: F.when(~F.get(x["gone"], at), line)), "\n"))[0]
 
 
 def drop_common_lines(docs: DataFrame, text_col: str = "text", common_from: int = 10, min_chars: int = 1,
@@ -112,13 +119,10 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", common_from: int
         runs.add(hashed.filter(F.col("batch") == batch).select(F.inline(different)))
 
     placed = hashed.select("id", F.posexplode("lines").alias("at", "line")).select("id", "at", "line.*")
-    dropped = placed.join(runs.common(), ["hi", "lo"]).groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("at"))
-    found = docs.select(F.struct("*").alias("doc"), text.alias("text"), wide_hash(text).alias("id")).join(dropped, "id", "left")
-    at = F.coalesce("at", F.array().cast("array<int>"))
-    # the lines are bound once, so that they are not split anew for each gap
-    kept = F.transform(F.array(F.split("text", "\n")), lambda lines: F.struct(
-        F.size(lines).cast("long").alias("n_lines"), _without(lines, at).alias("kept")))[0]
-    found = found.select("doc", F.size(at).cast("long").alias("n_dropped"), kept.alias("rest"))
-    new = {"n_lines": F.col("rest.n_lines"), "n_dropped": F.col("n_dropped"), "kept": F.col("rest.kept")}
+    dropped = placed.join(runs.common(), ["hi", "lo"]).groupBy("id.hi", "id.lo").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    found = docs.select(F.struct("*").alias("doc"), wide_hash(text).alias("id")).select("doc", "id.*").join(dropped, ["hi", "lo"], "left")
+    text = F.coalesce(F.col("doc")[text_col], F.lit(""))
+    new = {"n_lines": F.size(F.split(text, "\n")).cast("long"), "n_dropped": F.coalesce(F.size("at"), F.lit(0)).cast("long"),
+           "kept": F.when(F.col("at").isNull(), text).otherwise(_without(text, F.col("at")))}
     return found.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in new],
                         *[value.alias(name) for name, value in new.items()])
