@@ -1,5 +1,5 @@
-"""Small NumPy networks used inside training tasks: forward and backward passes
-of the factor, perceptron and autoencoder models, and Adam updates.
+"""Small NumPy networks used inside training tasks: settings, forward and backward
+passes of the factor, perceptron and autoencoder models, and Adam updates.
 
 These run on executors over one block of examples at a time; Spark moves the
 blocks and merges the results.
@@ -7,9 +7,63 @@ blocks and merges the results.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Settings of one model.
+
+    ``kind`` is ``gmf`` (factors only), ``ncf`` (factors and a perceptron), ``rating`` (the same with
+    a linear output and squared error) or ``autoencoder`` (of the context).  ``layers`` lists the
+    perceptron's widths, input first; ``context`` the positions of the context values that the model
+    sees, which enter the perceptron; ``dropout`` acts after each of its layers, in training only.
+    """
+
+    kind: str = "gmf"
+    factors: int = 8
+    layers: tuple[int, ...] = (64, 32, 16, 8)
+    context: tuple[int, ...] = ()
+    dropout: float = 0.0
+    batch: int = 256
+    negatives: int = 5
+    rate: float = 0.001
+    seed: int = 42
+    factor_std: float = 0.01
+    mlp_std: float = 1.0
+
+    @property
+    def embedding(self) -> int:
+        """The length of a user's or item's part of the perceptron's input."""
+        if self.kind in ("gmf", "autoencoder"):
+            return 0
+        free = self.layers[0] - len(self.context)
+        if free <= 0 or free % 2:
+            raise ValueError("layers[0] minus the context width must be a positive even number")
+        return free // 2
+
+    @property
+    def width(self) -> int:
+        """The length of a user's or item's vector."""
+        return 0 if self.kind == "autoencoder" else self.factors + self.embedding
+
+    def shapes(self) -> list[tuple[int, ...]]:
+        """Shapes of the dense parameters: weights and bias of each layer, the output layer last."""
+        sizes = [] if self.kind == "gmf" else list(zip(self.layers[:-1], self.layers[1:]))
+        if self.kind != "autoencoder":
+            sizes.append((self.factors + (self.layers[-1] if self.kind != "gmf" else 0), 1))
+        return [shape for n_in, n_out in sizes for shape in ((n_out, n_in), (n_out,))]
+
+    def initial_dense(self) -> np.ndarray:
+        """All dense parameters in one row, uniform within 1 / sqrt(inputs) of zero."""
+        rng = np.random.default_rng(self.seed)
+        bounds = [1 / math.sqrt(shape[1]) for shape in self.shapes()[::2] for _ in range(2)]
+        return flatten([rng.uniform(-b, b, shape) for b, shape in zip(bounds, self.shapes())])
+
+
 def _act(x: np.ndarray, name: str) -> np.ndarray:
     if name == "relu":
         return np.maximum(x, 0.0)
@@ -26,14 +80,18 @@ def _act_grad(out: np.ndarray, pre: np.ndarray, name: str) -> np.ndarray:
     return np.ones_like(out)
 
 
-def mlp_forward(x: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], acts: list[str]):
+def mlp_forward(x: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], acts: list[str], dropout: float = 0.0,
+                rng: np.random.Generator | None = None):
+    """The output and what :func:`mlp_backward` needs.  With ``rng``, each output value is dropped with
+    probability ``dropout`` and the others are scaled up to the same expected sum."""
     cache = []
     h = x
     for (w, b), a in zip(layers, acts):
         pre = h @ w.T + b
         out = _act(pre, a)
-        cache.append((h, pre, out))
-        h = out
+        keep = (rng.random(out.shape) >= dropout) / (1 - dropout) if dropout and rng is not None else 1.0
+        cache.append((h, pre, out, keep))
+        h = out * keep
     return h, cache
 
 
@@ -42,58 +100,80 @@ def mlp_backward(grad_out: np.ndarray, layers, acts, cache):
     g = grad_out
     for n in range(len(layers) - 1, -1, -1):
         w, _ = layers[n]
-        h_in, pre, out = cache[n]
-        d_pre = g * _act_grad(out, pre, acts[n])
+        h_in, pre, out, keep = cache[n]
+        d_pre = g * keep * _act_grad(out, pre, acts[n])
         grads[n] = (d_pre.T @ h_in, d_pre.sum(axis=0))
         g = d_pre @ w
     return grads, g
 
 
-class Adam:
-    """Adam with per-parameter moments; ``step`` counts updates for bias correction."""
-
-    def __init__(self, rate: float, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8,
-                 kind: str = "adam"):
-        self.rate, self.b1, self.b2, self.eps, self.kind = rate, beta1, beta2, eps, kind
-
-    def update(self, param: np.ndarray, grad: np.ndarray, m: np.ndarray, v: np.ndarray, step: int) -> None:
-        if self.kind == "sgd":
-            param -= self.rate * grad
-            return
-        m *= self.b1
-        m += (1 - self.b1) * grad
-        v *= self.b2
-        v += (1 - self.b2) * grad * grad
-        mh = m / (1 - self.b1 ** step)
-        vh = v / (1 - self.b2 ** step)
-        param -= self.rate * mh / (np.sqrt(vh) + self.eps)
-
-    def update_rows(self, table: np.ndarray, rows: np.ndarray, grad: np.ndarray, m: np.ndarray, v: np.ndarray,
-                    steps: np.ndarray) -> None:
-        """Sparse update of the touched rows of an embedding table (lazy Adam)."""
-        uniq, inv = np.unique(rows, return_inverse=True)
-        g = np.zeros((len(uniq), table.shape[1]))
-        np.add.at(g, inv, grad)
-        if self.kind == "sgd":
-            table[uniq] -= self.rate * g
-            return
-        steps[uniq] += 1
-        t = steps[uniq][:, None]
-        m[uniq] = self.b1 * m[uniq] + (1 - self.b1) * g
-        v[uniq] = self.b2 * v[uniq] + (1 - self.b2) * g * g
-        mh = m[uniq] / (1 - self.b1 ** t)
-        vh = v[uniq] / (1 - self.b2 ** t)
-        table[uniq] -= self.rate * mh / (np.sqrt(vh) + self.eps)
+class Network:
+    """One model's dense parameters (views into one row) and its passes over a batch."""
+
+    def __init__(self, settings: Settings, dense: np.ndarray):
+        self.settings, self.dense = settings, dense
+        arrays = unflatten(dense, settings.shapes())
+        pairs = list(zip(arrays[::2], arrays[1::2]))
+        self.layers, self.head = (pairs, None) if settings.kind == "autoencoder" else (pairs[:-1], pairs[-1])
+        self.acts = ["relu"] * len(self.layers)
+        if settings.kind == "autoencoder":
+            self.acts[-1] = "sigmoid"
+
+    def forward(self, users: np.ndarray, items: np.ndarray, context: np.ndarray, rng: np.random.Generator | None = None):
+        """Linear outputs of pairs of vectors; for the autoencoder, the context built again."""
+        s = self.settings
+        if s.kind == "autoencoder":
+            return mlp_forward(context, self.layers, self.acts)
+        z, cache = users[:, :s.factors] * items[:, :s.factors], None
+        if s.kind != "gmf":
+            x = np.concatenate([users[:, s.factors:], items[:, s.factors:], context], axis=1)
+            h, cache = mlp_forward(x, self.layers, self.acts, s.dropout, rng)
+            z = np.concatenate([z, h], axis=1)
+        return z @ self.head[0][0] + self.head[1][0], (users, items, z, cache)
+
+    def backward(self, d_out: np.ndarray, cache) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+        """Gradients of the dense parameters, of the users' and of the items' vectors."""
+        s = self.settings
+        if s.kind == "autoencoder":
+            return flatten([g for pair in mlp_backward(d_out, self.layers, self.acts, cache)[0] for g in pair]), None, None
+        users, items, z, mlp = cache
+        d_z, f = np.outer(d_out, self.head[0][0]), s.factors
+        d_users, d_items, grads = d_z[:, :f] * items[:, :f], d_z[:, :f] * users[:, :f], []
+        if s.kind != "gmf":
+            grads, d_x = mlp_backward(d_z[:, f:], self.layers, self.acts, mlp)
+            d_users = np.concatenate([d_users, d_x[:, :s.embedding]], axis=1)
+            d_items = np.concatenate([d_items, d_x[:, s.embedding:2 * s.embedding]], axis=1)
+        return flatten([g for pair in grads for g in pair] + [d_out @ z, d_out.sum()]), d_users, d_items
+
+
+def adam(values: np.ndarray, grad: np.ndarray, m: np.ndarray, v: np.ndarray, step, rate: float,
+         beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8) -> None:
+    """One Adam update in place; ``step`` counts the updates so far, this one included."""
+    m += (1 - beta1) * (grad - m)
+    v += (1 - beta2) * (grad * grad - v)
+    values -= rate * (m / (1 - beta1 ** step)) / (np.sqrt(v / (1 - beta2 ** step)) + eps)
+
+
+def adam_rows(state: np.ndarray, rows: np.ndarray, grad: np.ndarray, rate: float) -> None:
+    """Adam for the touched rows of a table.  A row of ``state`` holds a vector, its two moments and its step count."""
+    width = grad.shape[1]
+    order = np.argsort(rows, kind="stable")
+    touched, first = np.unique(rows[order], return_index=True)
+    part = state[touched]
+    part[:, -1] += 1
+    adam(part[:, :width], np.add.reduceat(grad[order], first), part[:, width:2 * width], part[:, 2 * width:-1], part[:, -1:], rate)
+    state[touched] = part
 
 
 def flatten(arrays: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([a.ravel() for a in arrays]) if arrays else np.zeros(0)
+    return np.concatenate([np.ravel(a) for a in arrays]) if arrays else np.zeros(0)
 
 
 def unflatten(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    """Views of one row as arrays of the given shapes."""
     out, pos = [], 0
     for s in shapes:
         n = int(np.prod(s))
-        out.append(flat[pos:pos + n].reshape(s).copy())
+        out.append(flat[pos:pos + n].reshape(s))
         pos += n
     return out

@@ -5,19 +5,28 @@ array of those numbers.  The unseen pool of a user then has ``m = n - |seen|``
 members, and its r-th member (0-based) is ``r + #{i : seen[i] - i <= r}``, found
 by binary search.  Distinct draws use Floyd's algorithm (Bentley and Floyd,
 CACM 1987) over ``[0, m)``: exactly n distinct unseen items, no retries, and a
-cost that does not depend on the catalog size.  All of it is built from SQL
-higher-order functions, so it runs in the JVM.
+cost that does not depend on the catalog size.
+
+A user's cases stream past that user's seen items, which reach a task once and not once per
+case.  Users with many cases are spread over several tasks, but never over so many that the
+copies of their seen items outnumber their cases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from recwright.functions.hashing import seeded_hash
+from recwright.operators import draws
 from recwright.operators.ids import sorted_dictionary
+from recwright.session import ship_library
+
+CASES_PER_GROUP = 100_000
 
 
 def item_catalog(*dfs: DataFrame, col: str) -> DataFrame:
@@ -34,10 +43,6 @@ def seen_arrays(interactions: DataFrame, user: str, item_idx: str, name: str = "
     return interactions.groupBy(user).agg(F.sort_array(F.collect_set(item_idx)).alias(name))
 
 
-def _shifted(seen: Column) -> Column:
-    return F.transform(seen, lambda x, i: x - i)
-
-
 def unseen_at(rank: Column, shifted: Column) -> Column:
     """The ``rank``-th (0-based) item not in a sorted seen array, given ``seen[i] - i``."""
     size = F.size(shifted)
@@ -57,43 +62,54 @@ def unseen_at(rank: Column, shifted: Column) -> Column:
     return rank + below
 
 
-def distinct_ranks(pool: Column, n: Column | int, seed: int, purpose: str, keys: Sequence[Column]) -> Column:
-    """``n`` distinct integers in ``[0, pool)`` by Floyd's algorithm; ``n`` may vary per row."""
-    n_col = F.lit(n) if isinstance(n, int) else n
-    empty = F.array().cast("array<bigint>")
-
-    def add(acc: Column, j: Column) -> Column:
-        t = F.pmod(seeded_hash(seed, purpose, *keys, j), j + 1)
-        return F.when(F.array_contains(acc, t), F.concat(acc, F.array(j))).otherwise(F.concat(acc, F.array(t)))
-
-    draws = F.aggregate(F.sequence(pool - n_col, pool - 1), empty, add)
-    return F.when(n_col <= 0, empty).otherwise(draws)
-
-
-def draw_unseen(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: int | Column, seed: int,
-                purpose: str, keys: Sequence[str], out: str = "negatives", short_pool: str = "error") -> DataFrame:
-    """Add ``out``: distinct dense items each case's user has not seen.
-
-    ``seen`` is (user, seen) from :func:`seen_arrays`.  With ``short_pool='error'``
-    a pool smaller than ``n`` fails the job; with ``'cap'`` the case takes the
-    whole pool.  Ranks are mapped to items before anything is exploded, so the
-    seen array is never copied per output row.
+def _stream_draws(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: int, seed: int, purpose: str,
+                  keys: Sequence[str], out: str, ranks_of: Callable, short: str | None) -> DataFrame:
+    """Add ``out``, the drawn items of each case.  Fails with the message ``short`` where fewer than ``n`` can be drawn."""
+    ship_library(cases.sparkSession)
+    rows = cases.select(F.col(user).alias("user"), F.xxhash64(F.lit(seed), F.lit(purpose), *keys).alias("key"),
+                        F.struct("*").alias("row"))
+    seen = seen.select(F.col(user).alias("user"), F.col("seen").cast("array<bigint>").alias("seen"))
+    users = rows.groupBy("user").agg(F.count("*").alias("n")).join(seen, "user", "left").select(
+        "user", "seen", F.ceil(F.col("n") / F.greatest(F.lit(CASES_PER_GROUP), F.size("seen"))).alias("groups"))
+    group = lambda groups: F.explode(F.sequence(F.lit(0).cast("bigint"), groups - 1)).alias("group")
+    heads = users.select("user", group(F.coalesce("groups", F.lit(1))), F.lit(0).cast("bigint").alias("key"),
+                         F.coalesce("seen", F.array().cast("array<bigint>")).alias("seen"))
+    rows = rows.join(users.filter("groups > 1").select("user", "groups"), "user", "left").select(
+        "user", F.pmod("key", F.coalesce("groups", F.lit(1))).alias("group"), "key", "row")
+    stream = heads.unionByName(rows, allowMissingColumns=True).repartition("user", "group") \
+        .sortWithinPartitions("user", "group", F.col("row").isNotNull())
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = np.zeros(0, np.int64)  # the seen items of the user whose cases go on in the next batch
+        for batch in batches:
+            head = np.asarray(batch.column("row").is_null())
+            lists = batch.column("seen").filter(pa.array(head))
+            offsets = np.concatenate([[0, len(carried)], len(carried) + np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+            known = np.concatenate([carried, lists.flatten().to_numpy(zero_copy_only=False)])
+            owner, own = np.cumsum(head)[~head], batch.filter(pa.array(~head))
+            carried = known[offsets[-2]:]
+            if not own.num_rows:
+                continue
+            drawn = draws.unseen_items(own.column("key").to_numpy(), owner, known, offsets.astype(np.int64), n_items, n, 0, ranks_of)
+            if short and (drawn < 0).any():
+                raise ValueError(f"{short} for user {own.column('user')[int((drawn < 0).any(1).argmax())].as_py()}")
+            counts = np.concatenate([[0], np.cumsum((drawn >= 0).sum(1))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([own.column("row"), pa.ListArray.from_arrays(counts, drawn[drawn >= 0])], ["row", "drawn"])
+
+    schema = StructType([StructField("row", rows.schema["row"].dataType), StructField("drawn", ArrayType(LongType()))])
+    return stream.mapInArrow(draw, schema).select("row.*", F.col("drawn").alias(out))
+
+
+def draw_unseen(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: int, seed: int, purpose: str,
+                keys: Sequence[str], out: str = "negatives", short_pool: str = "error") -> DataFrame:
+    """Add ``out``: ``n`` distinct dense items each case's user has not seen.
+
+    ``seen`` is (user, seen) from :func:`seen_arrays`; a user without a row there, or a null user, has
+    seen nothing.  The draw depends on the seed, the purpose and the case's ``keys``.  With
+    ``short_pool='error'`` a pool smaller than ``n`` fails the job; with ``'cap'`` the case takes the whole pool.
     """
-    joined = cases.join(seen, user, "left").withColumn(
-        "seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
-    pool = F.lit(n_items).cast("bigint") - F.size("seen")
-    n_col = F.lit(n).cast("bigint") if isinstance(n, int) else n.cast("bigint")
-    if short_pool == "cap":
-        n_col = F.least(n_col, pool)
-    else:
-        n_col = F.when(pool >= n_col, n_col).otherwise(
-            F.raise_error(F.concat(F.lit("unseen pool smaller than the number of negatives for user "),
-                                   F.col(user).cast("string"))).cast("bigint"))
-    key_cols = [F.col(k) for k in keys]
-    staged = joined.withColumn("_ranks", distinct_ranks(pool, n_col, seed, purpose, key_cols)) \
-        .withColumn("_shifted", _shifted(F.col("seen"))).drop("seen")
-    items = F.transform(F.col("_ranks"), lambda r: unseen_at(r, F.col("_shifted")))
-    return staged.withColumn(out, items).drop("_ranks", "_shifted")
+    short = "unseen pool smaller than the number of negatives" if short_pool == "error" else None
+    return _stream_draws(cases, seen, user, n_items, n, seed, purpose, keys, out, draws.distinct_ranks, short)
 
 
 def draw_unseen_with_replacement(cases: DataFrame, seen: DataFrame, user: str, n_items: int, n: int, seed: int,
@@ -102,18 +118,7 @@ def draw_unseen_with_replacement(cases: DataFrame, seen: DataFrame, user: str, n
 
     An empty pool fails the job.
     """
-    joined = cases.join(seen, user, "left").withColumn(
-        "seen", F.coalesce(F.col("seen"), F.array().cast("array<bigint>")))
-    pool = F.lit(n_items).cast("bigint") - F.size("seen")
-    checked = F.when(pool > 0, pool).otherwise(
-        F.raise_error(F.concat(F.lit("empty unseen pool for user "), F.col(user).cast("string"))).cast("bigint"))
-    key_cols = [F.col(k) for k in keys]
-    staged = joined.withColumn("_pool", checked).withColumn("_shifted", _shifted(F.col("seen"))).drop("seen")
-    draws = F.transform(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda d: unseen_at(F.pmod(seeded_hash(seed, purpose, *key_cols, d), F.col("_pool")), F.col("_shifted")),
-    )
-    return staged.withColumn(out, draws).drop("_pool", "_shifted")
+    return _stream_draws(cases, seen, user, n_items, n, seed, purpose, keys, out, draws.any_ranks, "empty unseen pool")
 
 
 def explode_slots(df: DataFrame, arr: str, slot: str = "slot", value: str = "value", first_slot: int = 1) -> DataFrame:

@@ -189,20 +189,14 @@ def _catalog_and_seen(df: DataFrame, history: DataFrame | None = None) -> tuple[
     return catalog, n_items, sampling.seen_arrays(encoded, USER, "idx")
 
 
-def sampler_state(universe: DataFrame) -> tuple[DataFrame, int, DataFrame]:
-    """Catalog, its size and the users' seen arrays, written once for repeated draws."""
-    catalog, n_items, seen = _catalog_and_seen(universe)
-    return catalog, n_items, seen.transform(materialize)
-
-
 def _decode(rows: DataFrame, catalog: DataFrame, idx: str = "value") -> DataFrame:
     dictionary = catalog.select(F.col("idx").alias(idx), F.col(ITEM).alias("_raw"))
     return rows.join(dictionary, idx).drop(idx)
 
 
-def candidates_for(test: DataFrame, df: DataFrame, n: int = 99, seed: int = 42, short_pool: str = "error") -> DataFrame:
+def candidates_for(test: DataFrame, df: DataFrame, n: int = 99, seed: int = 42, short_pool: str = "cap") -> DataFrame:
     """Slot 0: the test movie (label 1); slots 1..n: distinct catalog movies the user
-    never rated (label 0)."""
+    never rated (label 0), or all of them if there are fewer."""
     catalog, n_items, seen = _catalog_and_seen(df)
     cases = test.select(USER, F.col(ITEM).alias("gt_movie"))
     drawn = sampling.draw_unseen(cases, seen, USER, n_items, n, seed, "eval_candidates", [USER, "gt_movie"],
@@ -213,10 +207,21 @@ def candidates_for(test: DataFrame, df: DataFrame, n: int = 99, seed: int = 42,
     return pos.unionByName(negs)
 
 
-def eval_candidates(spark: SparkSession, folder: str, n: int = 99, seed: int = 42) -> DataFrame:
-    """Per latest test rating: the positive and ``n`` distinct never-rated movies."""
+def short_pools(test: DataFrame, df: DataFrame, n: int = 99) -> DataFrame:
+    """Users with a test row who have fewer than ``n`` unrated movies, and how many they have (``pool``)."""
+    _, n_items, seen = _catalog_and_seen(df)
+    sizes = test.select(USER).distinct().join(seen, USER, "left")
+    return sizes.select(USER, (F.lit(n_items) - F.coalesce(F.size("seen"), F.lit(0))).cast("bigint").alias("pool")).filter(F.col("pool") < n)
+
+
+def eval_candidates(spark: SparkSession, folder: str, n: int = 99, seed: int = 42, report: str | None = None) -> DataFrame:
+    """Per latest test rating: the positive and ``n`` distinct never-rated movies, or all of them if there are fewer.
+
+    The users with fewer are written to ``report``, by default a new folder beside other intermediate tables.
+    """
     df = ratings(spark, folder)
     test = splits.split_parts(latest_split(df))[1]
+    short_pools(test, df, n).write.parquet(report or fresh_folder(spark, "short-pools"))
     return candidates_for(test, df, n, seed)
 
 
@@ -238,17 +243,16 @@ def capped_candidates(spark: SparkSession, folder: str, n: int = 99, seed: int =
 
 
 def negatives_for_training(df: DataFrame, n: int = 5, seed: int = 42, epoch: int = 0,
-                           universe: DataFrame | None = None, short_pool: str = "error",
-                           state: tuple[DataFrame, int, DataFrame] | None = None) -> DataFrame:
+                           universe: DataFrame | None = None, short_pool: str = "cap") -> DataFrame:
     """Per rating row (copies told apart by ``copy``): the positive in slot 0 with its
-    rating, then ``n`` distinct never-rated movies, redrawn for each epoch.
+    rating, then ``n`` distinct never-rated movies, or all of them if there are fewer, redrawn for each epoch.
 
     Catalog and seen movies come from ``universe`` (default ``df``), so training
     rows can draw negatives outside the user's whole history.  A ``df`` that
     already has its ``copy`` numbers (from ``number_copies`` over user, movie and
     ts) is used as it is, so repeated epochs do not number it again.
     """
-    catalog, n_items, seen = state or _catalog_and_seen(universe if universe is not None else df)
+    catalog, n_items, seen = _catalog_and_seen(universe if universe is not None else df)
     numbered = df if "copy" in df.columns else number_copies(df, by=[USER, ITEM, TS])
     cases = numbered.withColumnRenamed(ITEM, "gt_movie")
     keys = [USER, "gt_movie", TS, "copy"]

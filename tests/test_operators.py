@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import math
 
@@ -127,17 +128,40 @@ def test_rank_to_unseen_item(spark):
     assert list(got) == [0, 3, 4, 6]
 
 
-def test_floyd_draws_are_distinct_and_bounded(spark):
-    df = spark.range(200).select(F.col("id").alias("case"))
-    draws = df.select(sampling.distinct_ranks(F.lit(30).cast("bigint"), 10, 42, "t", [F.col("case")]).alias("d"))
-    for r in draws.collect():
-        assert len(set(r["d"])) == 10 and all(0 <= x < 30 for x in r["d"])
+@pytest.mark.parametrize("per_group", [100_000, 7])  # the second spreads a user's cases over many groups
+def test_negatives_are_distinct_unseen_and_uniform(spark, monkeypatch, per_group):
+    monkeypatch.setattr(sampling, "CASES_PER_GROUP", per_group)
+    seen = {1: [0, 3, 4], 2: [], 3: list(range(1, 20)), None: []}
+    cases = spark.createDataFrame([(u, c, None) for u in seen for c in range(900)], "user long, case long, row string")
+    table = spark.createDataFrame([(u, s) for u, s in seen.items() if s], "user long, seen array<int>")
+    drawn = sampling.draw_unseen(cases, table, "user", 20, 4, 42, "t", ["user", "case"], short_pool="cap")
+    assert drawn.columns == ["user", "case", "row", "negatives"]
+    rows, found = drawn.collect(), collections.Counter()
+    assert len(rows) == len(seen) * 900
+    for r in rows:
+        pool = set(range(20)) - set(seen[r["user"]])
+        assert len(set(r["negatives"])) == len(r["negatives"]) == min(4, len(pool)) and set(r["negatives"]) <= pool
+        found.update((r["user"], x) for x in r["negatives"])
+    for user in (1, 2, None):
+        counts = [found[user, x] for x in set(range(20)) - set(seen[user])]
+        assert max(counts) < 1.4 * min(counts)
+    again = sampling.draw_unseen(cases.repartition(5), table, "user", 20, 4, 42, "t", ["user", "case"], short_pool="cap")
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows))
+
+
+def test_draws_with_replacement(spark):
+    cases = spark.createDataFrame([(1, c) for c in range(500)], "user long, case long")
+    seen = spark.createDataFrame([(1, [1, 2])], "user long, seen array<int>")
+    drawn = sampling.draw_unseen_with_replacement(cases, seen, "user", 4, 6, 1, "t", ["case"]).collect()
+    assert all(len(r["negatives"]) == 6 and set(r["negatives"]) <= {0, 3} for r in drawn)
+    with pytest.raises(Exception, match="empty unseen pool for user 1"):
+        sampling.draw_unseen_with_replacement(cases, seen, "user", 2, 6, 1, "t", ["case"]).select(F.max(F.size("negatives"))).collect()
 
 
 def test_short_pool_is_an_error(spark):
     cases = spark.createDataFrame([(1, 0)], "user long, case long")
     seen = spark.createDataFrame([(1, [1, 2, 5])], "user long, seen array<bigint>")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="unseen pool smaller"):
         sampling.draw_unseen(cases, seen, "user", 7, 5, 42, "t", ["case"]).collect()
     capped = sampling.draw_unseen(cases, seen, "user", 7, 5, 42, "t", ["case"], short_pool="cap").first()
     assert sorted(capped["negatives"]) == [0, 3, 4, 6]
