@@ -21,6 +21,8 @@ class Settings:
     a linear output and squared error) or ``autoencoder`` (of the context).  ``layers`` lists the
     perceptron's widths, input first; ``context`` the positions of the context values that the model
     sees, which enter the perceptron; ``dropout`` acts after each of its layers, in training only.
+    Items may have ``item_values`` fixed values that enter it too.  Of the last ``item_choices`` context
+    values each item sees one, whose place is its last fixed value (such as holidays by region).
     """
 
     kind: str = "gmf"
@@ -34,13 +36,20 @@ class Settings:
     seed: int = 42
     factor_std: float = 0.01
     mlp_std: float = 1.0
+    item_values: int = 0
+    item_choices: int = 0
+
+    @property
+    def fixed(self) -> int:
+        """The number of fixed values kept with each item."""
+        return self.item_values + bool(self.item_choices)
 
     @property
     def embedding(self) -> int:
         """The length of a user's or item's part of the perceptron's input."""
         if self.kind in ("gmf", "autoencoder"):
             return 0
-        free = self.layers[0] - len(self.context)
+        free = self.layers[0] - len(self.context) - self.fixed
         if free <= 0 or free % 2:
             raise ValueError("layers[0] minus the context width must be a positive even number")
         return free // 2
@@ -119,6 +128,15 @@ class Network:
         if settings.kind == "autoencoder":
             self.acts[-1] = "sigmoid"
 
+    def inputs(self, context: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        """What the perceptron sees of rows of context and of the fixed values of each row's item."""
+        s = self.settings
+        parts = [context[:, list(s.context)], fixed[:, :s.item_values]]
+        if s.item_choices:
+            at = context.shape[1] - s.item_choices + np.rint(fixed[:, -1]).astype(np.int64)
+            parts.append(context[np.arange(len(context)), at][:, None])
+        return np.concatenate(parts, axis=1)
+
     def forward(self, users: np.ndarray, items: np.ndarray, context: np.ndarray, rng: np.random.Generator | None = None):
         """Linear outputs of pairs of vectors; for the autoencoder, the context built again."""
         s = self.settings
@@ -155,13 +173,14 @@ def adam(values: np.ndarray, grad: np.ndarray, m: np.ndarray, v: np.ndarray, ste
 
 
 def adam_rows(state: np.ndarray, rows: np.ndarray, grad: np.ndarray, rate: float) -> None:
-    """Adam for the touched rows of a table.  A row of ``state`` holds a vector, its two moments and its step count."""
+    """Adam for the touched rows of a table.  A row of ``state`` holds a vector, its two moments, its step count and fixed values."""
     width = grad.shape[1]
     order = np.argsort(rows, kind="stable")
     touched, first = np.unique(rows[order], return_index=True)
     part = state[touched]
-    part[:, -1] += 1
-    adam(part[:, :width], np.add.reduceat(grad[order], first), part[:, width:2 * width], part[:, 2 * width:-1], part[:, -1:], rate)
+    step = part[:, 3 * width:3 * width + 1]
+    step += 1
+    adam(part[:, :width], np.add.reduceat(grad[order], first), part[:, width:2 * width], part[:, 2 * width:3 * width], step, rate)
     state[touched] = part
 
 
