@@ -13,7 +13,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, MapType, Strin
                                TimestampNTZType)
 
 from recwright.functions import calendar
-from recwright.operators import ids, profile, ranking
+from recwright.operators import ids, profile, ranking, running
 from recwright.plans.tables import table
 from recwright.session import fresh_folder
 from recwright.sources import delimited, exchange, json_lines
@@ -249,6 +249,21 @@ def review_context_table(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.read_delimited(spark, f"{path}/context", out.schema, sep=",", header=True, null_tokens=())
 
 
+# ---------------------------------------------------------------- history
+
+def review_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For each distinct review, what was known before its moment about its author and its business: the number
+    and mean stars of earlier reviews of each, and how often the author had reviewed the business."""
+    df = reviews(spark, folder).select("review_id", "user_id", "business_id", "date", "stars")
+    totals = {"n": F.lit(1), "stars": F.col("stars")}
+    out = df.drop("stars")
+    for keys, name in ((["user_id"], "user"), (["business_id"], "business"), (["user_id", "business_id"], "pair")):
+        earlier = running.earlier_totals(df, keys, "date", totals).select(
+            *keys, "date", F.col("n").alias(f"{name}_reviews"), F.when(F.col("n") > 0, F.col("stars") / F.col("n")).alias(f"{name}_stars"))
+        out = out.join(earlier, [*keys, "date"])
+    return out.select("review_id", "user_reviews", "user_stars", "business_reviews", "business_stars", "pair_reviews")
+
+
 # ---------------------------------------------------------------- business records
 
 def businesses_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,3 +425,12 @@ WHERE review_id IS NOT NULL AND regexp_replace(review_id, '^\s+|\s+$', '', 'g')
   AND business_id IS NOT NULL AND regexp_replace(business_id, '^\s+|\s+$', '', 'g') <> ''
   AND stars BETWEEN 1 AND 5 AND date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY review_id) = 1"""
+
+_DISTINCT_REVIEWS = "r AS (SELECT DISTINCT review_id, user_id, business_id, date, stars FROM reviews)"
+_EARLIER = "(PARTITION BY {} ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
+
+REVIEW_HISTORY_FEATURES_SQL = "WITH " + _DISTINCT_REVIEWS + f"""
+SELECT review_id, count(*) OVER u AS user_reviews, avg(stars) OVER u AS user_stars,
+       count(*) OVER b AS business_reviews, avg(stars) OVER b AS business_stars, count(*) OVER p AS pair_reviews
+FROM r WINDOW u AS {_EARLIER.format("user_id")}, b AS {_EARLIER.format("business_id")},
+              p AS {_EARLIER.format("user_id, business_id")}"""

@@ -1,53 +1,168 @@
-"""Training runs: epoch 0 is the untrained model, runs resume after a stop, and
-the best epoch's model stays loadable."""
+"""Training: gradients, planted preferences, resumption, models side by side, and what is saved."""
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from recwright.operators import factorize, metrics, netlib, recommending, running, scoring, training
+from recwright.operators.netlib import Network, Settings
+from recwright.operators.training import Run
 from recwright.plans import fitting
 from recwright.session import fresh_folder
-from recwright.sources import models as model_io
+
+FAST = {"batch": 32, "rate": 0.01}
+
+
+@pytest.fixture(scope="module")
+def tastes(spark):
+    """Two kinds of users with apps of their own, which are others at weekends."""
+    rnd = random.Random(1)
+    rows = [(f"u{user}", f"i{4 * rnd.randrange(15) + 2 * (n % 2) + user % 2:02d}", [float(n % 2), 1.0 - n % 2], n)
+            for user in range(300) for n in range(8)]
+    df = spark.createDataFrame(rows, "user string, item string, context array<double>, n int").cache()
+    return df.filter("n < 6").drop("n"), df.filter("n >= 6").drop("n"), df
+
+
+def prepared(spark, tastes, run_dir):
+    train, test, both = tastes
+    return fitting.prepare_data(spark, run_dir, train, test, both, both, n=40)
 
 
-def _check_ranking(rows, epochs):
-    assert [r["epoch"] for r in rows] == list(range(epochs + 1))
-    assert rows[0]["loss"] is None
-    for r in rows:
-        assert 0 <= r["ndcg"] <= r["hr"] <= 1
-    for r in rows[1:]:
-        assert r["loss"] is not None and r["loss"] > 0
+@pytest.mark.parametrize("kind, dropout", [("gmf", 0.0), ("ncf", 0.0), ("ncf", 0.3), ("rating", 0.0), ("autoencoder", 0.0)])
+def test_gradients(kind, dropout):
+    s = Settings(kind, factors=3, layers=(6, 4, 6) if kind == "autoencoder" else (12, 5, 4), dropout=dropout,
+                 context=tuple(range(6)) if kind == "autoencoder" else (0, 2), item_values=1 if kind == "ncf" else 0, item_choices=3 if kind == "ncf" else 0)
+    rng = np.random.default_rng(2)
+    dense, context = s.initial_dense(), rng.random((7, 6))
+    users, items, fixed = rng.normal(size=(7, s.width)), rng.normal(size=(7, s.width)), np.array([[0.5, 1.0]] * 7)[:, :s.fixed]
+    weights = rng.normal(size=(7, 6) if kind == "autoencoder" else 7)
 
+    def loss():
+        net = Network(s, dense)
+        return (weights * net.forward(users, items, net.inputs(context, fixed), np.random.default_rng(3))[0]).sum()
 
-def test_gmf_run_resumes_and_keeps_best(spark, sf_tiny):
-    run = fresh_folder(spark, "test_fit_gmf")
-    rows = fitting.fit_gmf(spark, sf_tiny, epochs=2, run_dir=run, short_pool="cap").collect()
-    _check_ranking(rows, 2)
+    net = Network(s, dense)
+    _, cache = net.forward(users, items, net.inputs(context, fixed), np.random.default_rng(3))
+    for array, grad in zip((dense, users, items), net.backward(weights, cache)):
+        for at in list(np.ndindex(array.shape))[::5] if grad is not None else []:
+            old = array[at]
+            ends = []
+            for array[at] in (old + 1e-5, old - 1e-5):
+                ends.append(loss())
+            array[at] = old
+            assert grad[at] == pytest.approx((ends[0] - ends[1]) / 2e-5, abs=1e-6)
+
+
+def test_a_stopped_run_ends_like_an_unbroken_one(spark, tastes):
+    whole, stopped = fresh_folder(spark, "whole"), fresh_folder(spark, "stopped")
+    settings = Settings("ncf", dropout=0.2, **FAST)
+    expected = fitting.train_runs(spark, whole, prepared(spark, tastes, whole), [Run(settings)], 4).orderBy("epoch").collect()
+    fitting.train_runs(spark, stopped, prepared(spark, tastes, stopped), [Run(settings)], 2)
     # what a run leaves that was stopped while it wrote a model
-    spark.range(1).write.parquet(f"{fitting.model_dir(run, 3)}/users")
-    resumed = fitting.fit_gmf(spark, sf_tiny, epochs=3, run_dir=run, short_pool="cap").collect()
-    _check_ranking(resumed, 3)
-    assert [r["hr"] for r in resumed[:3]] == [r["hr"] for r in rows]
-    best = fitting.best_model_dir(spark, run)
-    best_epoch = int(best.rsplit("=", 1)[1].split("-")[0])
-    hrs = [r["hr"] for r in resumed]
-    assert hrs[best_epoch] == max(hrs[:best_epoch + 1])
-    model = model_io.load_model(spark, best)
-    assert model.users.count() > 0 and model.items.count() > 0
-    latest = model_io.load_model(spark, fitting._saved_models(spark, run)[3])
-    assert latest.users.count() == model.users.count()
-
-
-def test_short_pool_stops_training(spark, sf_tiny):
-    with pytest.raises(Exception, match="unseen pool smaller"):
-        fitting.fit_gmf(spark, sf_tiny, epochs=0)
-
-
-def test_autoencoder_run_best_is_loadable(spark, sf_tiny):
-    run = fresh_folder(spark, "test_fit_ae")
-    rows = fitting.fit_autoencoder(spark, sf_tiny, epochs=2, run_dir=run).collect()
-    assert [r["epoch"] for r in rows] == [0, 1, 2]
-    assert rows[0]["loss"] is None
-    assert all(r["rmse"] >= r["mae"] >= 0 for r in rows)
-    ae = model_io.load_autoencoder(spark, fitting.best_model_dir(spark, run))
-    assert len(ae.encoder[-1][1]) == 9
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{stopped}/models/epoch=3")
+    again = fitting.train_runs(spark, stopped, prepared(spark, tastes, stopped), [Run(settings)], 4).orderBy("epoch").collect()
+    assert [r["epoch"] for r in again] == list(range(5)) and again[0]["loss"] is None
+    for a, b in zip(expected, again):
+        assert (a["hr"], a["ndcg"], a["loss"]) == pytest.approx((b["hr"], b["ndcg"], b["loss"])) if a["loss"] else a["hr"] == b["hr"]
+    best = fitting.best_models(spark, stopped)[0]
+    assert again[best["epoch"]]["hr"] == max(r["hr"] for r in again)
+
+
+def test_models_side_by_side_learn_tastes(spark, tastes, monkeypatch):
+    """With and without context, in one block and in several; the context decides here."""
+    run_dir = fresh_folder(spark, "tastes")
+    data = prepared(spark, tastes, run_dir)
+    blind = Settings("ncf", **FAST)
+    runs = [Run(blind), Run(fitting.contextual_settings(2, **FAST)), Run(Settings("gmf", **FAST))]
+    log = fitting.train_runs(spark, run_dir, data, runs, 8)
+    best = {r["run"]: r["ndcg"] for r in log.groupBy("run").agg(F.max("ndcg").alias("ndcg")).collect()}
+    assert best[1] > best[0] + 0.1
+
+    train, test, both = tastes
+    cases = spark.read.parquet(f"{run_dir}/data/candidates").select("key", F.posexplode("items").alias("at", "id")).join(
+        spark.read.parquet(f"{run_dir}/ids/items"), "id")
+    popular = cases.join(train.groupBy("item").agg(F.count("*").alias("score")), "item", "left")
+    ranks = metrics.positive_rank(popular.withColumn("label", (F.col("at") == 0).cast("int")), ["key"], "item", "score", "label")
+    assert min(best.values()) > metrics.single_relevant_means(ranks, "positive_rank", 10).first()["ndcg"]
+
+    alone, many = fresh_folder(spark, "alone"), fresh_folder(spark, "many")
+    single = fitting.train_runs(spark, alone, prepared(spark, tastes, alone), runs[:1], 2).orderBy("epoch").collect()
+    both_ways = log.filter("run = 0 AND epoch <= 2").orderBy("epoch").collect()
+    assert [r["hr"] for r in single] == [r["hr"] for r in both_ways]
+
+    monkeypatch.setattr(training, "ROWS_PER_GROUP", 4)
+    pack = training.pack
+    monkeypatch.setattr(training, "pack", lambda *a: pack(*a, block_rows=300))
+    data = prepared(spark, tastes, many)
+    sizes = data.packed.groupBy("block").agg(F.sum(F.size("keys")).alias("n")).collect()
+    assert len(sizes) > 3 and max(r["n"] for r in sizes) <= 310 and sum(r["n"] for r in sizes) == both.count()
+    rows = fitting.train_runs(spark, many, data, [Run(Settings("ncf", **FAST))], 8).orderBy("epoch").collect()
+    assert rows[-1]["loss"] < rows[1]["loss"] and max(r["ndcg"] for r in rows) > best[0] - 0.1
+
+
+def test_saved_model_scores_like_the_run(spark, tastes):
+    run_dir = fresh_folder(spark, "saved")
+    settings = fitting.contextual_settings(2, **FAST)
+    data = prepared(spark, tastes, run_dir)
+    log = {r["epoch"]: r for r in fitting.train_runs(spark, run_dir, data, [Run(settings)], 2).collect()}
+    assert fitting.load_settings(spark, run_dir) == settings
+    model = fitting.load_trained(spark, run_dir)
+    cases = spark.read.parquet(f"{run_dir}/data/candidates").select("key", "user", "context", F.posexplode("items").alias("at", "item"))
+    for kind in ("user", "item"):
+        raw = spark.read.parquet(f"{run_dir}/ids/{kind}s").withColumnRenamed(kind, "raw")
+        cases = cases.join(raw, cases[kind] == raw["id"]).drop(kind, "id").withColumnRenamed("raw", kind)
+    scored = scoring.score(cases.withColumn("label", (F.col("at") == 0).cast("int")), model, "user", "item", context="context")
+    row = metrics.single_relevant_means(metrics.positive_rank(scored, ["key"], "item", "score", "label"), "positive_rank", 10).first()
+    best = log[fitting.best_models(spark, run_dir)[0]["epoch"]]
+    assert (row["hr"], row["mrr"], row["ndcg"]) == pytest.approx((best["hr"], best["mrr"], best["ndcg"]))
+
+    # the best unseen items of each user, against scoring every pair
+    ids = {kind: {r["id"]: r[kind] for r in spark.read.parquet(f"{run_dir}/ids/{kind}s").collect()} for kind in ("user", "item")}
+    asks = [(u, [1.0, 0.0], sorted({u % 7, u % 11})) for u in ids["user"]]
+    table = spark.createDataFrame(asks, "user long, context array<double>, seen array<int>")
+    recommending_size = recommending.ITEMS_PER_SLICE, recommending.USERS_PER_BLOCK
+    recommending.ITEMS_PER_SLICE, recommending.USERS_PER_BLOCK = 16, 50
+    try:
+        got = {(ids["user"][r["user"]], r["rank"]): (ids["item"][r["item"]], r["score"]) for r in
+               recommending.top_items(fitting.best_states(spark, run_dir), settings, table, 5).collect()}
+    finally:
+        recommending.ITEMS_PER_SLICE, recommending.USERS_PER_BLOCK = recommending_size
+    pairs = [(ids["user"][u], ids["item"][i], c) for u, c, seen in asks for i in ids["item"] if i not in seen]
+    every = scoring.score(spark.createDataFrame(pairs, "user string, item string, context array<double>"), model, "user", "item", context="context")
+    by_user: dict = {}
+    for r in every.collect():
+        by_user.setdefault(r["user"], []).append((-r["score"], r["item"]))
+    assert len(got) == 5 * len(asks)
+    for user, found in by_user.items():
+        for rank, (score, item) in enumerate(sorted(found)[:5], 1):
+            assert got[user, rank] == (item, pytest.approx(-score))
+
+
+def test_truncated_svd_equals_a_dense_one(spark):
+    matrix = (np.random.default_rng(4).random((40, 25)) < 0.3).astype(float)
+    pairs = spark.createDataFrame([(int(u), int(i)) for u, i in zip(*matrix.nonzero())], "user long, item long")
+    users, items = ({r["id"]: np.array(r["vec"]) for r in t.collect()} for t in factorize.truncated_svd(pairs, "user", "item", 4))
+    made = np.array([[users[u] @ items[i] for i in range(25)] for u in range(40)])
+    u, s, v = np.linalg.svd(matrix)
+    assert np.linalg.norm(matrix - made) == pytest.approx(np.linalg.norm(matrix - (u[:, :4] * s[:4]) @ v[:4]), rel=1e-4)
+
+
+def test_earlier_totals(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), rnd.randrange(50), rnd.randrange(5)) for _ in range(600)]
+    got = running.earlier_totals(spark.createDataFrame(rows, "k string, at long, x long"), ["k"], "at", {"n": F.lit(1), "x": F.col("x")}, 7).collect()
+    assert len(got) == len({r[:2] for r in rows})
+    for r in got:
+        earlier = [x for k, at, x in rows if k == r["k"] and at < r["at"]]
+        assert (r["n"], r["x"]) == (len(earlier), sum(earlier))
+
+
+def test_adam_updates_each_touched_row_once():
+    state = np.zeros((3, 7))
+    netlib.adam_rows(state, np.array([2, 0, 2]), np.ones((3, 2)), 0.1)
+    assert state[:, 6].tolist() == [1, 0, 1] and state[1].tolist() == [0] * 7
+    assert np.allclose(state[[0, 2], :2], -0.1)

@@ -83,6 +83,7 @@ def test_app_and_model_jobs_match_reference_sql(spark, sf_small, odd_dir, fn, sq
 
 
 REVIEW_CASES = [
+    (reviews.review_history_features, reviews.REVIEW_HISTORY_FEATURES_SQL),
     (reviews.review_degree_counts, reviews.REVIEW_DEGREE_COUNTS_SQL),
     (reviews.review_degree_histogram, reviews.REVIEW_DEGREE_HISTOGRAM_SQL),
     (reviews.review_degree_ranking, reviews.REVIEW_DEGREE_RANKING_SQL),
