@@ -25,18 +25,19 @@ from recwright.llm.flat import WORD_RUN, RangeHash, ranges, runs, text_buffer
 
 SPACE = 0x20
 SHORT = 8  # bytes; longer pieces are looked for only where their first 8 bytes match
-_SLOTS = 1 << 20
 
 
 class _Table:
-    """Numbers by 64-bit hash.  Keys that meet in a slot go to a further table."""
+    """Numbers by 64-bit hash, with about 16 slots per key.  Keys that meet in a slot go to a further table."""
 
     def __init__(self, hashes: np.ndarray, values: np.ndarray):
         self._levels = []
+        size = min(1 << 20, 1 << (16 * len(hashes)).bit_length())
+        self._mask = np.uint64(size - 1)
         while len(hashes):
-            slot = (hashes >> np.uint64(20 * (len(self._levels) % 3)) & np.uint64(_SLOTS - 1)).astype(np.int64)
+            slot = (hashes >> np.uint64(20 * (len(self._levels) % 3)) & self._mask).astype(np.int64)
             _, first = np.unique(slot, return_index=True)
-            keys, found = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32)
+            keys, found = np.zeros(size, np.uint64), np.full(size, -1, np.int32)
             keys[slot[first]], found[slot[first]] = hashes[first], values[first]
             self._levels.append((np.uint64(20 * (len(self._levels) % 3)), keys, found))
             hashes, values = np.delete(hashes, first), np.delete(values, first)
@@ -46,7 +47,7 @@ class _Table:
         out = np.full(len(hashes), -1, np.int32)
         left = slice(None)
         for shift, keys, found in self._levels:
-            slot = (hashes[left] >> shift & np.uint64(_SLOTS - 1)).astype(np.int64)
+            slot = (hashes[left] >> shift & self._mask).astype(np.int64)
             value = found[slot]
             full = np.flatnonzero(value >= 0)  # a key that is further on has met another here
             same = keys[slot[full]] == hashes[left][full]

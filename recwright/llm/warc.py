@@ -176,5 +176,6 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
 
     starts = archives.filter("size > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    return starts.repartition("path", "start").mapInArrow(
+    # a task for each range; without a number, Spark would merge the few small rows into one task
+    return starts.repartition(max(1, starts.count())).mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
