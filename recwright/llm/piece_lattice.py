@@ -28,11 +28,14 @@ SHORT = 8  # bytes; longer pieces are looked for only where their first 8 bytes
 
 
 class _Table:
-    """Numbers by 64-bit hash, with about 16 slots per key.  Keys that meet in a slot go to a further table."""
+    """Numbers by 64-bit hash, with so many slots per key that few other hashes meet one.
+
+    Keys that meet in a slot go to a further table.
+    """
 
     def __init__(self, hashes: np.ndarray, values: np.ndarray):
         self._levels = []
-        size = min(1 << 20, 1 << (16 * len(hashes)).bit_length())
+        size = min(1 << 20, 1 << (128 * len(hashes)).bit_length())
         self._mask = np.uint64(size - 1)
         while len(hashes):
             slot = (hashes >> np.uint64(20 * (len(self._levels) % 3)) & self._mask).astype(np.int64)
