@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recwright.operators.scoring import AutoEncoder, Layer, Model
+from recwright.operators.scoring import Layer, Model
 
 
 def _layers_df(spark: SparkSession, layers: list[Layer], group: str) -> DataFrame:
@@ -22,17 +22,13 @@ def _read_layers(df: DataFrame, group: str) -> list[Layer]:
 
 
 def save_model(model: Model, path: str, epoch: int | None = None, optimizer: dict[str, DataFrame] | None = None,
-               mode: str = "errorifexists", tables_written: bool = False) -> None:
+               mode: str = "errorifexists") -> None:
     """Write embedding tables, dense layers, settings with the epoch, and optional
     optimizer state tables under ``path``.
-
-    ``tables_written`` says the embedding tables already lie in ``path``/users and
-    ``path``/items (a trainer wrote them there), so only the rest is written.
     """
     spark = model.users.sparkSession
-    if not tables_written:
-        model.users.write.mode(mode).parquet(f"{path}/users")
-        model.items.write.mode(mode).parquet(f"{path}/items")
+    model.users.write.mode(mode).parquet(f"{path}/users")
+    model.items.write.mode(mode).parquet(f"{path}/items")
     head_w, head_b = model.head
     layers = model.mlp + [([list(head_w)], [float(head_b)])]
     groups = ["mlp"] * len(model.mlp) + ["head"]
@@ -60,21 +56,3 @@ def load_model(spark: SparkSession, path: str) -> Model:
     settings.pop("epoch", None)
     return Model(kind, spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"),
                  (head[0][0], head[1][0]), _read_layers(dense, "mlp"), settings)
-
-
-def save_autoencoder(ae: AutoEncoder, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
-    _layers_df(spark, ae.encoder, "encoder").unionByName(_layers_df(spark, ae.decoder, "decoder")) \
-        .coalesce(1).write.mode(mode).parquet(f"{path}/dense")
-
-
-def load_autoencoder(spark: SparkSession, path: str) -> AutoEncoder:
-    dense = spark.read.parquet(f"{path}/dense")
-    return AutoEncoder(_read_layers(dense, "encoder"), _read_layers(dense, "decoder"))
-
-
-def log_metrics(metrics: DataFrame, path: str, run: str) -> None:
-    """Append per-epoch metrics as (run, epoch, metric, value) rows."""
-    value_cols = [c for c in metrics.columns if c != "epoch"]
-    long = metrics.select("epoch", *[F.col(c).cast("double") for c in value_cols]).unpivot(
-        "epoch", value_cols, "metric", "value")
-    long.withColumn("run", F.lit(run)).select("run", "epoch", "metric", "value").write.mode("append").parquet(path)
