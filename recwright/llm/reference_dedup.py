@@ -19,7 +19,7 @@ from recwright.llm.suffix_dedup import cut_out
 ANCHOR_WORDS = 8
 
 
-def factor_sections(words: np.ndarray, first: np.ndarray, group: np.ndarray, window: int, keep_first: bool):
+def factor_sections(words: np.ndarray, first: np.ndarray, window: int, keep_first: bool):
     """(section, start, end) of all factors of at least ``window`` words."""
     hashed = RangeHash(words)
     at = ranges(first[:-1], np.diff(first) - window + 1)

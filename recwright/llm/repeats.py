@@ -7,10 +7,9 @@ among sections of text around equal anchors.  The steps, each a Spark shuffle:
 
 1. every document lists its anchors with the range of windows they stand for;
 2. anchors that occur once in the corpus are dropped;
-3. sections with equal text are counted with a partial aggregate, which settles
-   exact copies in any number without bringing them together;
-4. one section of each different text goes to the task of its anchor, where a
-   matcher looks for the windows that it shares with the others;
+3. of sections with equal text, however many, only the first and the last copy go on;
+4. these go to the task of their anchor, where a matcher looks for the windows that
+   each shares with the others, and what it finds in them holds for all copies;
 5. an anchor with more than ``MOST_VARIANTS`` different sections is not gathered:
    its windows are counted by their hashes, which gives the same result.
 """
@@ -33,7 +32,7 @@ MOST_VARIANTS = 8192
 BLOCK_BYTES = 1 << 20
 
 ANCHOR_FIELDS = "row long, doc long, gram long, content long, start int, end int, byte_from int, byte_to int"
-SPAN_FIELDS = "row long, start int, end int"
+MATCH_FIELDS = "gram long, content long, later int, from int, to int"
 
 
 def symbols_of(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,11 +103,12 @@ def _window_rows(unit: str, window: int) -> Callable:
             count = np.diff(first) - window + 1
             text = np.repeat(np.arange(len(count)), count)
             at = ranges(first[:-1], count)
-            start = (at - first[text]).astype(np.int32) + part.column("start").to_numpy()[text]
+            here = (at - first[text]).astype(np.int32)
+            taken = [part.column(c).take(pa.array(text)) for c in ("gram", "content", "later", "doc", "row")]
             yield pa.RecordBatch.from_arrays(
-                [part.column("row").take(pa.array(text)), part.column("doc").take(pa.array(text)),
-                 pa.array(start), pa.array(RangeHash(symbols).of(at, at + window).view(np.int64))],
-                names=["row", "doc", "start", "hash"])
+                [*taken, pa.array(here + part.column("start").to_numpy()[text]), pa.array(here),
+                 pa.array(RangeHash(symbols).of(at, at + window).view(np.int64))],
+                names=["gram", "content", "later", "doc", "row", "start", "from", "hash"])
     return rows
 
 
@@ -116,15 +116,14 @@ def _matched_rows(match: Callable, unit: str, window: int, keep_first: bool) ->
     """Feeds ``match`` blocks of sections that hold every anchor's group whole."""
 
     def of_block(block: pa.Table) -> pa.RecordBatch:
-        at = np.stack([block.column(c).to_numpy() for c in ("gram", "row", "start")])
+        at = np.stack([block.column(c).to_numpy(zero_copy_only=False) for c in ("gram", "row", "start", "later")])
         block = block.take(pa.array(np.flatnonzero(np.r_[True, (at[:, 1:] != at[:, :-1]).any(axis=0)])))  # repeated rows
         symbols, first, _, _ = symbols_of(*text_buffer(block.column("section").combine_chunks()), unit)
-        group = block.column("gram").to_numpy()
-        text, start, end = match(symbols, first, group, window, keep_first)
-        shift = block.column("start").to_numpy()[text] - first[text]
+        text, start, end = match(symbols, first, window, keep_first)
+        taken = block.select(["gram", "content", "later"]).take(pa.array(text)).combine_chunks()
         return pa.RecordBatch.from_arrays(
-            [pa.array(block.column("row").to_numpy()[text]), pa.array((start + shift).astype(np.int32)),
-             pa.array((end + shift).astype(np.int32))], names=["row", "start", "end"])
+            [*(pa.array(c.to_numpy()) for c in taken.columns), pa.array((start - first[text]).astype(np.int32)),
+             pa.array((end - first[text]).astype(np.int32))], names=["gram", "content", "later", "from", "to"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -160,8 +159,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, unit: str, windo
     """``row`` and ``spans``: the ranges of symbols that windows found elsewhere cover.
 
     With ``keep_first`` the copy in the document with the smallest id is not listed.
-    ``match(symbols, first, group, window, keep_first)`` gets sections sorted by group
-    and document, and returns (section, start, end) of covered ranges.  Documents
+    ``match(symbols, first, window, keep_first)`` gets sections sorted by anchor and
+    document, and returns (section, start, end) of covered ranges.  Documents
     without such a range have no row.  Spans may overlap.
     """
     ship_library(docs.sparkSession)
@@ -171,33 +170,47 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, unit: str, windo
     twice = materialize(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram"), "repeated-grams")
     found = materialize(found.join(twice, "gram", "left_semi"), "repeated-anchors")
 
-    # sections of equal text: all but the first are settled here
-    place = F.struct("doc", "row", "start")
-    same = found.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
+    # of sections with equal text, the first and the last stand for all
+    place = F.struct("doc", "row", "start", "byte_from", "byte_to")
+    same = found.groupBy("gram", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
     variants = same.groupBy("gram").agg(F.count(F.lit(1)).alias("variants"))
     same = materialize(same.join(variants, "gram").filter("copies > 1 or variants > 1"), "sections")
-    known = found.join(same, ["gram", "content"]).withColumn("is_first", place.eqNullSafe(F.col("first")))
-    settled = known.filter(~F.col("is_first") if keep_first else F.col("copies") > 1)
-    spans = settled.select("row", "start", (F.col("end") + window).alias("end"))
-
-    # one section of each text that shares its anchor with other texts
+    # a repeated row is a copy of itself, but no later place
+    again = F.col("first") != F.col("last") if keep_first else F.col("copies") > 1
+    shown = F.when(again, F.array("first", "last")).otherwise(F.array("first"))
     part = F.substring("text", F.col("byte_from") + 1, F.col("byte_to") - F.col("byte_from"))
-    sections = (known.filter("is_first and variants > 1").drop("doc").join(texts, "row")
-                .select("gram", "doc", "row", "start", "variants", part.alias("section")))
+    sections = (same.select("gram", "content", "variants", F.posexplode(shown).alias("later", "place"))
+                .select("gram", "content", "variants", "later", "place.*").join(texts.select("row", "text"), "row")
+                .select("gram", "content", "variants", "later", "doc", "row", "start", part.alias("section")))
     sections = materialize(sections, "section-texts")
     gathered = (sections.filter(F.col("variants") <= most_variants).repartition("gram")
-                .sortWithinPartitions("gram", "doc", "row", "start")
-                .mapInArrow(_matched_rows(match, unit, window, keep_first), SPAN_FIELDS))
+                .sortWithinPartitions("gram", "doc", "row", "start", "later")
+                .mapInArrow(_matched_rows(match, unit, window, keep_first), MATCH_FIELDS))
+
     windows = sections.filter(F.col("variants") > most_variants).mapInArrow(
-        _window_rows(unit, window), "row long, doc long, start int, hash long")
-    shared = (windows.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
-              .filter("copies > 1"))
+        _window_rows(unit, window), "gram long, content long, later int, doc long, row long, start int, from int, hash long")
+    at = F.struct("doc", "row", "start")
+    shared = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("first")).filter("copies > 1")
     counted = windows.join(shared, "hash")
     if keep_first:
-        counted = counted.filter(~place.eqNullSafe(F.col("first")))
-    spans = spans.unionByName(gathered).unionByName(
-        counted.select("row", "start", (F.col("start") + window).alias("end")))
-    return spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        counted = counted.filter(~at.eqNullSafe(F.col("first")))
+    counted = counted.select("gram", "content", "later", "from", (F.col("from") + window).alias("to"))
+
+    # what holds for the last copy holds for every copy but the first
+    matched = gathered.unionByName(counted)
+    if not keep_first:
+        matched = matched.filter("later = 0")  # all copies are alike
+    decided = matched.groupBy("gram", "content").agg(F.collect_list(F.struct("later", "from", "to")).alias("parts"))
+    if keep_first:
+        decided = decided.join(same.select("gram", "content", "first"), ["gram", "content"])
+    known = found.join(materialize(decided, "matches"), ["gram", "content"])
+    parts = F.col("parts")
+    if keep_first:
+        later = (~at.eqNullSafe(F.struct("first.doc", "first.row", "first.start"))).cast("int")
+        parts = F.filter(parts, lambda x: x["later"] == later)
+    spans = F.transform(parts, lambda x: F.struct((F.col("start") + x["from"]).alias("start"), (F.col("start") + x["to"]).alias("end")))
+    return known.groupBy("row").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 
 def without(text_col: str, spans_col: str, unit: str) -> Column:

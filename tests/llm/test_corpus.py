@@ -80,6 +80,18 @@ def test_first_copy_stays(spark, most_variants):
     assert {r.doc_id: bytes(r.kept).decode() for r in cut.collect()} == {1: "head " + passage, 2: "xy", 3: ""}
 
 
+@pytest.mark.parametrize("length", [1, 5, 8, 20, 30])
+def test_previous_factors_are_the_longest(length):
+    rnd = random.Random(length)
+    for size in range(length, 90, 7):
+        text = ("".join(rnd.choices("ab", k=max(1, size // 2))) * 3)[:size].ljust(size, "a")
+        starts = np.arange(size - length + 1)
+        source, found = suffix_dedup.previous_factors(np.frombuffer(text.encode(), np.uint8), starts, length)
+        shared = lambda i, j: len(os.path.commonprefix([text[i: i + length], text[j: j + length]]))
+        assert found.tolist() == [max((shared(i, j) for j in range(i)), default=0) for i in starts]
+        assert all(j < i and shared(i, j) == n for i, j, n in zip(starts, source, found) if n)
+
+
 @pytest.mark.parametrize("most_together", [20_000, 4])  # the second compares large groups in parts
 def test_near_duplicates(spark, most_together):
     rnd = random.Random(3)
