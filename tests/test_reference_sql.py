@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from recwright.plans import apps, models, movies, reviews, streams
+from recwright.operators import overlap
+from recwright.plans import apps, models, movies, neighbours, reviews, streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -83,6 +84,8 @@ def test_app_and_model_jobs_match_reference_sql(spark, sf_small, odd_dir, fn, sq
 
 
 REVIEW_CASES = [
+    (neighbours.similar_businesses, neighbours.SIMILAR_BUSINESSES_SQL),
+    (neighbours.friend_recommendations, neighbours.FRIEND_RECOMMENDATIONS_SQL),
     (reviews.review_history_features, reviews.REVIEW_HISTORY_FEATURES_SQL),
     (reviews.review_degree_counts, reviews.REVIEW_DEGREE_COUNTS_SQL),
     (reviews.review_degree_histogram, reviews.REVIEW_DEGREE_HISTOGRAM_SQL),
@@ -107,3 +110,9 @@ REVIEW_CASES = [
 def test_review_jobs_match_reference_sql(spark, sf_small, odd_dir, fn, sql, which):
     folder = sf_small if which == "small" else odd_dir
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+def test_similar_businesses_do_not_depend_on_the_tiles(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_ROWS", 7)
+    monkeypatch.setattr(overlap, "TILE_COLUMNS", 20)
+    assert_same(neighbours.similar_businesses(spark, sf_small), duck(sf_small), neighbours.SIMILAR_BUSINESSES_SQL)
