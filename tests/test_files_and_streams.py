@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+import recwright
 from recwright.functions import encoders
 from recwright.plans import streams
 from recwright.session import fresh_folder
@@ -47,3 +55,25 @@ def test_stream_reads_a_table_of_part_files(spark, sf_tiny):
     spark.read.parquet(f"{sf_tiny}/reviews.parquet").repartition(3).write.parquet(f"{folder}/reviews.parquet")
     counts = lambda source: sorted(tuple(r) for r in streams.streaming_review_degrees(spark, source).collect())
     assert counts(folder) == counts(sf_tiny) != []
+
+
+FRESH_SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from recwright.plans import models
+folder = sys.argv[1]
+settings = {"spark.ui.enabled": "false", "spark.checkpoint.dir": folder, "spark.sql.shuffle.partitions": "12",
+            "spark.sql.autoBroadcastJoinThreshold": "256k"}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+found = models.save_and_load_model(spark, folder).collect()
+print("rows", len(found), all(r.score_before == r.score_after for r in found))
+"""
+
+
+def test_a_saved_model_scores_the_same_in_a_fresh_session(tmp_path):
+    """Whether Spark's optimizer loses track of a column depends on the numbers it gives them, so this is a session's first job."""
+    users, movies = np.divmod(np.arange(30_000), 100)
+    pq.write_table(pa.table({"user_id": users, "movie_id": movies, "rating": np.ones(30_000), "ts": users}), tmp_path / "movie_ratings.parquet")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(recwright.__file__)))
+    done = subprocess.run([sys.executable, "-c", FRESH_SESSION, str(tmp_path)], capture_output=True, text=True, timeout=300, cwd=root)
+    assert "rows 30000 True" in done.stdout, done.stderr[-2000:]
