@@ -262,3 +262,13 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, sf_tiny):
             assert docs.columns == table.columns
             docs = corpus_pipeline.materialize(docs)
         corpus_pipeline.packed_sequences(spark, docs, sf_tiny).count()
+
+
+def test_piece_tables_are_small_and_decoding_needs_none():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    lattice, reader = PieceLattice(path), PieceLattice(path, encodes=False)
+    tables = [*lattice._tables.values(), lattice._long]
+    assert sum(part.nbytes for table in tables for _, *parts in table._levels for part in parts) < 40_000_000
+    assert not hasattr(reader, "_tables")
+    ids = lattice.segment(pa.array(["made up  text"]), 1)[0][1][0]
+    assert reader.join(ids) == b"made up  text"
