@@ -166,3 +166,17 @@ def test_adam_updates_each_touched_row_once():
     netlib.adam_rows(state, np.array([2, 0, 2]), np.ones((3, 2)), 0.1)
     assert state[:, 6].tolist() == [1, 0, 1] and state[1].tolist() == [0] * 7
     assert np.allclose(state[[0, 2], :2], -0.1)
+
+
+def test_every_model_trains_in_a_task_of_its_own(spark, tastes):
+    folder = fresh_folder(spark, "own_tasks")
+    data, runs = prepared(spark, tastes, folder), [Run(Settings(seed=n, **FAST)) for n in range(11)]
+    spark.sparkContext.setJobGroup(folder, "eleven models")
+    try:
+        log = fitting.train_runs(spark, folder, data, runs, 1).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds]
+    assert 11 in {s.numTasks for s in stages if s}
+    assert {(r["run"], r["epoch"]) for r in log} == {(n, epoch) for n in range(11) for epoch in (0, 1)}
