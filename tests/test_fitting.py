@@ -180,3 +180,24 @@ def test_every_model_trains_in_a_task_of_its_own(spark, tastes):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds]
     assert 11 in {s.numTasks for s in stages if s}
     assert {(r["run"], r["epoch"]) for r in log} == {(n, epoch) for n in range(11) for epoch in (0, 1)}
+
+
+def test_blocks_share_the_rows_evenly(spark):
+    train = spark.range(1200).select(F.lit(0).alias("part"), (F.col("id") % 300).alias("user"), F.col("id").alias("item"), F.xxhash64("id").alias("key"),
+                                     F.array().cast("array<double>").alias("context"), F.lit(1.0).alias("target"))
+    cases = train.limit(0).select("part", F.lit(1).alias("cases"), "user", F.array("item").alias("items"), "key", "context", "target")
+    seen = train.groupBy("user").agg(F.sort_array(F.collect_list(F.col("item").cast("int"))).alias("seen"))
+    sizes = [r["n"] for r in training.pack(train, cases, seen, 1000).groupBy("block").agg(F.sum(F.size("keys")).alias("n")).collect()]
+    assert sorted(sizes) == [600, 600]
+
+
+def test_several_items_per_user_equal_single_pairs():
+    s = Settings("ncf", factors=3, layers=(12, 5, 4), context=(0, 2), item_values=1, item_choices=3)
+    rng = np.random.default_rng(6)
+    net, context, users, items = Network(s, s.initial_dense()), rng.random((4, 6)), rng.normal(size=(4, s.width)), rng.normal(size=(12, s.width))
+    fixed, weights, pair = np.stack([rng.random(12), rng.integers(0, 3, 12)], axis=1), rng.normal(size=12), np.arange(12) % 4
+    together, cache = net.forward(users, items, net.inputs(context, fixed))
+    single, pairs_cache = net.forward(users[pair], items, net.inputs(context[pair], fixed))
+    assert np.allclose(together, single)
+    (dense, by_user, by_item), (dense_pairs, user_pairs, item_pairs) = net.backward(weights, cache), net.backward(weights, pairs_cache)
+    assert np.allclose(dense, dense_pairs) and np.allclose(by_item, item_pairs) and np.allclose(by_user, user_pairs.reshape(3, 4, -1).sum(0))
