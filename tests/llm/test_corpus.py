@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from recwright.llm import credentials, language, line_quality, near_dedup, packing, reference_dedup, suffix_dedup, vector_search, warc
+from recwright.llm import (credentials, language, line_quality, near_dedup, packing, piece_lattice, queries, reference_dedup, suffix_dedup,
+                           vector_search, warc)
 from recwright.llm.piece_lattice import PieceLattice
 from recwright.llm.word_bpe import WordBpe
 
@@ -272,3 +274,20 @@ def test_piece_tables_are_small_and_decoding_needs_none():
     assert not hasattr(reader, "_tables")
     ids = lattice.segment(pa.array(["made up  text"]), 1)[0][1][0]
     assert reader.join(ids) == b"made up  text"
+
+
+def test_every_document_gets_its_eight_best_segmentations(spark, tmp_path):
+    rows = [(n, text) for n, text in enumerate(["some made up words " * 40, "", None, "ab"] + ["more words, made up too"] * 300)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    lattice = PieceLattice(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    found = queries.segmented_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and all(r["round_trip"] for r in found)
+    for r in sorted(found)[:5]:
+        scores, ids = lattice.segment(pa.array([rows[r["doc_id"]][1]], pa.string()), 8)[0]
+        assert r["scores"] == pytest.approx(scores) and r["paths_crc32"] == [zlib.crc32(x.tobytes()) for x in ids]
+    assert len(found[0]["scores"]) == 8
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    whole = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", "text", piece_lattice.encode_best(F.col("text"), model).alias("best"))
+    whole = whole.select("doc_id", "text", F.transform("best", lambda x: F.crc32(x["ids"])).alias("crc"), piece_lattice.decode(F.get("best", F.lit(7))["ids"], model).alias("last"))
+    crc = {r["doc_id"]: r["paths_crc32"] for r in found}
+    assert all(r["crc"] == crc[r["doc_id"]] and r["last"] in (None, r["text"]) for r in whole.collect())
