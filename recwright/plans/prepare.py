@@ -72,6 +72,7 @@ def prepare_contextual(df: DataFrame, roles: Roles, order: str, meta: DataFrame
         df = app_plans.join_metadata(df, meta, key or roles.item, list(meta_columns))
     data = filters.select_roles(df, roles.user, roles.item, roles.rating, roles.categorical,
                                 list(roles.numeric) + [order])
+    data = materialize(data)  # read by each of the steps up to the pruning
     if "log" in transforms:
         data = encoders.log_encode(data, transforms["log"])
     if "cyclical" in transforms:
@@ -80,23 +81,22 @@ def prepare_contextual(df: DataFrame, roles: Roles, order: str, meta: DataFrame
     stats = encoders.column_ranges(data, to_scale)
     data = encoders.minmax_scale(data, to_scale, stats)
     data = filters.k_core(data, roles.user, roles.item, k, rating=roles.rating)
-    data = filters.clean_ratings(data, roles.rating)
+    data = materialize(filters.clean_ratings(data, roles.rating))
     users = ids.first_seen_dictionary(data, roles.user, [order])
     items = ids.first_seen_dictionary(data, roles.item, [order])
-    data = ids.encode_ids(ids.encode_ids(data, roles.user, users), roles.item, items)
+    data = materialize(ids.encode_ids(ids.encode_ids(data, roles.user, users), roles.item, items).drop(order))
     history = data.groupBy(roles.user).agg(F.sort_array(F.collect_set(roles.item)).alias("items"))
     vocab = encoders.vocabulary(data, list(roles.categorical))
     data = encoders.one_hot(data, list(roles.categorical), vocab)
     if binary:
         data = filters.binarize(data, roles.rating, keep_nonpositive=True)
-    data = materialize(data.drop(order))
     cyc = [f"{p}_{c}" for c in transforms.get("cyclical", []) for p in ("sin", "cos")]
     context_names = list(roles.numeric) + cyc + encoders.indicator_names(list(roles.categorical), vocab)
     if split == "loo":
         data = splits.leave_k_out(data, roles.user, 1, seed)
     else:
         data = splits.random_split(data, test_size, seed)
-    return Prepared(data, history, users, items, {"ranges": stats, "vocabulary": vocab}, context_names)
+    return Prepared(materialize(data), history, users, items, {"ranges": stats, "vocabulary": vocab}, context_names)
 
 
 def _export(prepared: Prepared, roles: Roles, name: str, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recwright.functions import calendar, encoders
 from recwright.functions.hashing import seeded_hash, seeded_hash_value
 from recwright.operators import filters, ids, metrics, profile, sampling, scoring, splits
+from recwright.plans import prepare
 
 # three users who share three items, and a tail of users that falls away one after another
 PRUNING_ROWS = {1: [10, 11, 12], 2: [10, 11, 12], 3: [10, 11, 12], 4: [10, 20], 5: [20, 21], 6: [21]}
@@ -220,3 +221,13 @@ def test_vector_errors(spark):
     df = spark.createDataFrame([([0.0, 1.0], [0.0, 0.0])], "a array<double>, b array<double>")
     r = metrics.vector_errors(df, "a", "b").first()
     assert (r["values"], round(r["rmse"], 6), r["mae"]) == (2, round(math.sqrt(0.5), 6), 0.5)
+
+
+def test_prepared_tables_do_not_compute_their_input_again(spark, tmp_path):
+    rows = [(u, i, 1.0 + (u + i) % 5, "day" if i % 2 else "night", float(u * i), u * 10 + i) for u in range(6) for i in range(6)]
+    spark.createDataFrame(rows, "u int, i int, r double, part string, size double, n int").write.parquet(f"{tmp_path}/in")
+    source = spark.read.parquet(f"{tmp_path}/in")
+    made = prepare.prepare_contextual(source, prepare.Roles("u", "i", "r", ["part"], ["size"]), "n", k=2)
+    assert made.data.count() == 36 and made.history.count() == 6
+    for table in (made.data, made.history):
+        assert not set(table.inputFiles()) & set(source.inputFiles())
