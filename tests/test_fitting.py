@@ -201,3 +201,9 @@ def test_several_items_per_user_equal_single_pairs():
     assert np.allclose(together, single)
     (dense, by_user, by_item), (dense_pairs, user_pairs, item_pairs) = net.backward(weights, cache), net.backward(weights, pairs_cache)
     assert np.allclose(dense, dense_pairs) and np.allclose(by_item, item_pairs) and np.allclose(by_user, user_pairs.reshape(3, 4, -1).sum(0))
+
+
+def test_a_block_is_read_from_several_files(spark, tastes, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_FILE", 500)
+    data = prepared(spark, tastes, fresh_folder(spark, "files"))
+    assert data.n_blocks == 1 and len(data.packed.inputFiles()) > 2
