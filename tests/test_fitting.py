@@ -207,3 +207,35 @@ def test_a_block_is_read_from_several_files(spark, tastes, monkeypatch):
     monkeypatch.setattr(training, "ROWS_PER_FILE", 500)
     data = prepared(spark, tastes, fresh_folder(spark, "files"))
     assert data.n_blocks == 1 and len(data.packed.inputFiles()) > 2
+
+
+def test_an_epoch_of_one_block_needs_no_lookups(spark, tastes):
+    """One stage deals the rows and the parameters, and one trains and writes.  The results are those of the general way."""
+    folder = fresh_folder(spark, "one_block")
+    data, runs = prepared(spark, tastes, folder), [Run(Settings(**FAST)), Run(Settings("ncf", dropout=0.2, **FAST))]
+    fitting.train_runs(spark, folder, data, runs, 1)
+    states = spark.read.schema(training.STATE).parquet(fitting.best_models(spark, folder)[0]["folder"])
+    spark.sparkContext.setJobGroup(folder, "one epoch")
+    try:
+        made = training.one_pass(data.packed, states, runs, data.n_items, 1, 2, whole=True)
+        got = {(r["run"], r["kind"], r["id"]): r["state"] for r in made.collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert len({s for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds}) <= 3
+    general = training.one_pass(data.packed, states, runs, data.n_items, 1, 2).collect()
+    assert len(general) == len(got) == made.count()
+    for r in general:
+        assert r["state"] == pytest.approx(got[r["run"], r["kind"], r["id"]])
+    # without any rows, all parameters stay as they are
+    kept = training.one_pass(data.packed.limit(0), states, runs, data.n_items, 1, 2, whole=True)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, states.filter("kind <> 'report'").collect()))
+
+
+def test_adam_takes_parts_of_a_table():
+    rng = np.random.default_rng(10)
+    whole, rows, grad = np.abs(rng.normal(size=(6, 13))), np.array([5, 1, 5, 2]), rng.normal(size=(4, 4))
+    parts = [x.copy() for x in netlib.state_parts(whole, 4)]
+    netlib.adam_rows(whole, rows, grad, 0.1)
+    netlib.adam_rows(parts, rows, grad, 0.1)
+    assert np.array_equal(np.column_stack(parts), whole)
