@@ -232,6 +232,16 @@ def test_an_epoch_of_one_block_needs_no_lookups(spark, tastes):
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, states.filter("kind <> 'report'").collect()))
 
 
+def test_dropout_is_the_same_for_pairs_and_for_users_with_several_items():
+    s = Settings("ncf", factors=3, layers=(12, 5, 4), context=(0, 2), dropout=0.4)
+    rng = np.random.default_rng(8)
+    net, context, users, items = Network(s, s.initial_dense()), rng.random((4, 6)), rng.normal(size=(4, s.width)), rng.normal(size=(12, s.width))
+    together = net.forward(users, items, net.inputs(context), training._PairByPair(np.random.default_rng(9), 4))[0]
+    pairs = [*range(4), *[4 * n + user for user in range(4) for n in (1, 2)]]  # the first items, then the others user by user
+    single = net.forward(users[np.array(pairs) % 4], items[pairs], net.inputs(context[np.array(pairs) % 4]), np.random.default_rng(9))[0]
+    assert np.allclose(together[pairs], single)
+
+
 def test_adam_takes_parts_of_a_table():
     rng = np.random.default_rng(10)
     whole, rows, grad = np.abs(rng.normal(size=(6, 13))), np.array([5, 1, 5, 2]), rng.normal(size=(4, 4))
