@@ -249,3 +249,13 @@ def test_adam_takes_parts_of_a_table():
     netlib.adam_rows(whole, rows, grad, 0.1)
     netlib.adam_rows(parts, rows, grad, 0.1)
     assert np.array_equal(np.column_stack(parts), whole)
+
+
+def test_rows_on_their_way_to_a_task_hold_no_nulls(spark, tastes):
+    """Null lists make batches slow to hand over."""
+    data = prepared(spark, tastes, fresh_folder(spark, "dealt"))
+    place = {"task": F.lit(0), "run": F.lit(0)}
+    given = training.initial_states(data.known, [Run(Settings())]).withColumns(place)
+    dealt = training._dealt(data.packed.withColumns(place), given)
+    lists = [f"packed.{c}" for c in ("seen", "items", "keys", "context", "targets")] + ["given.kind", "given.state"]
+    assert dealt.count() == data.packed.count() + given.count() and dealt.filter(" OR ".join(f"{c} IS NULL" for c in lists)).count() == 0
