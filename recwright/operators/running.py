review_history_features: sum earlier reviews in place, without joins

Symptom: review_history_features wrote 716 MB and read 865 MB of shuffle over 0.06 GB of input (560,000 reviews).
Evidence: For each of author, business and pair the plan grouped the reviews, summed every key in ranges of dates, joined the ranges, and joined the totals back to the reviews; reviews were also made distinct again for each of these steps.
Fix: Store the distinct reviews once and add the totals to each row with windows; author and pair share one shuffle. Only keys with more rows than an average shuffle partition are still cut into ranges, found in one pass that counts frequent keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 515 s, shuffle 7.80 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.15 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 4360 -> 1306 s, shuffle 47.48 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 7.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 1273 -> 731 s, shuffle 7.03 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 2.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -7,25 +7,50 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recwright.operators.rows import null_safe_join
+
 RANGES = 64
+MOST_FREQUENT = 1000
+
+
+def frequent_keys(df: DataFrame, *groups: Sequence[str]) -> list[list[int]]:
+    """Per group of columns, the hashes of the keys with more rows than a shuffle partition holds on average.
+
+    One pass counts all groups approximately.  No group has more than ``MOST_FREQUENT`` such keys.
+    """
+    most = min(MOST_FREQUENT, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hashed = df.select(*[F.xxhash64(*keys).alias(f"_{i}") for i, keys in enumerate(groups)])
+    rows, *tops = hashed.agg(F.count(F.lit(1)), *[F.expr(f"approx_top_k(_{i}, {most})") for i in range(len(groups))]).first()
+    return [[key["item"] for key in top or [] if key["count"] * most > rows] for top in tops]
 
 
-def earlier_totals(df: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column], ranges: int = RANGES) -> DataFrame:
+def earlier_totals(df: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column], ranges: int = RANGES,
+                   each_row: bool = False, frequent: Sequence[int] | None = None) -> DataFrame:
     """Per ``keys`` and ``order``: the sums of ``values`` over the key's rows with a strictly smaller ``order``.
 
-    The total before a place is that of the earlier ranges plus a running sum within its own range.  Ranges
-    hold about equally many rows of the table, so a key's rows are summed in as many tasks as it has ranges.
-    Places without earlier rows get 0.  Rows with a null ``order`` are left out; null keys form one key.
+    With ``each_row``, all rows of ``df`` are kept and get the sums as further columns.  A key's rows are summed
+    in one task, except for the ``frequent`` keys, which are looked up if not given.  Those are cut into ranges of
+    ``order`` that hold about equally many of their rows, and a range starts from the total of the ranges before
+    it.  ``order`` is a whole number or a timestamp.  Places without earlier rows get 0.  Rows with a null
+    ``order`` are left out; null keys form one key.
     """
     known = df.filter(F.col(order).isNotNull())
-    sums = known.groupBy(*keys, order).agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    cuts = known.agg(F.percentile_approx(order, [n / ranges for n in range(1, ranges)], 1000).alias("_cuts"))  # one row
-    sums = sums.crossJoin(F.broadcast(cuts)).withColumn("_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))).drop("_cuts")
-    names = list(values)
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = sums.groupBy(*keys, "_range").agg(*[F.sum(n).alias(n) for n in names]).select(
-        *keys, "_range", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_{n}") for n in names])
-    within = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = sums.select(*keys, order, "_range", *[F.coalesce(F.sum(n).over(within), F.lit(0)).alias(n) for n in names])
-    same = [inside[k].eqNullSafe(per_range[k]) for k in [*keys, "_range"]]
-    return inside.join(per_range, same).select(*[inside[k] for k in keys], inside[order], *[(inside[n] + per_range[f"_{n}"]).alias(n) for n in names])
+    frequent = frequent_keys(known, keys)[0] if frequent is None else frequent
+    rows = known.withColumns(dict(values)) if each_row else known.groupBy(*keys, order).agg(*[F.sum(v).alias(name) for name, v in values.items()])
+    by = [*keys, "_range"] if frequent else [*keys]
+    if frequent:
+        cut = F.xxhash64(*keys).isin(*frequent)
+        cuts = known.filter(cut).agg(F.percentile_approx(order, [n / ranges for n in range(1, ranges)], 1000).alias("_cuts"))  # one row
+        place = F.when(cut, F.size(F.filter("_cuts", lambda at: at < F.col(order)))).otherwise(-1)
+        rows = rows.crossJoin(F.broadcast(cuts)).withColumn("_range", place).drop("_cuts")
+        before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        per_range = rows.filter("_range >= 0").groupBy(*by).agg(*[F.sum(name).alias(name) for name in values]).select(
+            *by, *[F.sum(name).over(before).alias(f"_{name}") for name in values])
+    step = "INTERVAL '0.000001' SECOND" if dict(df.dtypes)[order].startswith("timestamp") else "1"
+    within = f"(PARTITION BY {', '.join(by)} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND {step} PRECEDING)"
+    rows = rows.withColumns({name: F.coalesce(F.expr(f"sum({name}) OVER {within}"), F.lit(0)) for name in values})
+    if frequent:
+        # few keys with a row for each range, whatever the size of the table
+        rows = null_safe_join(rows, F.broadcast(per_range), by, "left").withColumns(
+            {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in values}).drop("_range", *[f"_{name}" for name in values])
+    return rows

@@ -15,7 +15,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, MapType, Strin
 from recwright.functions import calendar
 from recwright.operators import ids, profile, ranking, running
 from recwright.plans.tables import table
-from recwright.session import fresh_folder
+from recwright.session import fresh_folder, materialize
 from recwright.sources import delimited, exchange, json_lines
 
 REVIEW_SCHEMA = StructType([
@@ -255,13 +255,14 @@ def review_history_features(spark: SparkSession, folder: str) -> DataFrame:
     """For each distinct review, what was known before its moment about its author and its business: the number
     and mean stars of earlier reviews of each, and how often the author had reviewed the business."""
     df = reviews(spark, folder).select("review_id", "user_id", "business_id", "date", "stars")
-    totals = {"n": F.lit(1), "stars": F.col("stars")}
-    out = df.drop("stars")
-    for keys, name in ((["user_id"], "user"), (["business_id"], "business"), (["user_id", "business_id"], "pair")):
-        earlier = running.earlier_totals(df, keys, "date", totals).select(
-            *keys, "date", F.col("n").alias(f"{name}_reviews"), F.when(F.col("n") > 0, F.col("stars") / F.col("n")).alias(f"{name}_stars"))
-        out = out.join(earlier, [*keys, "date"])
-    return out.select("review_id", "user_reviews", "user_stars", "business_reviews", "business_stars", "pair_reviews")
+    out = materialize(df, "review_history")
+    groups = {"user": ["user_id"], "pair": ["user_id", "business_id"], "business": ["business_id"]}
+    for (name, keys), frequent in zip(groups.items(), running.frequent_keys(out, *groups.values())):
+        totals = {f"{name}_reviews": F.lit(1), f"{name}_stars": F.col("stars")}
+        out = running.earlier_totals(out, keys, "date", totals, each_row=True, frequent=frequent)
+    mean = lambda name: F.when(F.col(f"{name}_reviews") > 0, F.col(f"{name}_stars") / F.col(f"{name}_reviews")).alias(f"{name}_stars")
+    return out.dropna(subset=["user_id", "business_id"]).select(
+        "review_id", "user_reviews", mean("user"), "business_reviews", mean("business"), "pair_reviews")
 
 
 # ---------------------------------------------------------------- business records

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 
 import numpy as np
@@ -161,6 +162,23 @@ def test_earlier_totals(spark):
         assert (r["n"], r["x"]) == (len(earlier), sum(earlier))
 
 
+@pytest.mark.parametrize("cut", [True, False])
+def test_earlier_totals_of_each_row(spark, cut):
+    """Every row stays, with rows at the same moment, repeated rows and null keys, values and moments."""
+    rnd, start = random.Random(6), datetime.datetime(2020, 3, 29)
+    rows = [(n // 2, rnd.choice(["hot", "hot", "hot", None, *"abcdefghijklmn"]), rnd.choice([None, *(start + datetime.timedelta(minutes=m) for m in range(99))]),
+             rnd.choice([None, 1.5, 4.0])) for n in range(800)]
+    df = spark.createDataFrame(rows, "row long, k string, at timestamp_ntz, x double")
+    frequent = running.frequent_keys(df, ["k"], ["k", "row"])
+    assert [len(found) for found in frequent] == [1, 0]
+    got = running.earlier_totals(df, ["k"], "at", {"n": F.lit(1), "total": F.col("x")}, 7, each_row=True, frequent=frequent[0] if cut else []).collect()
+    expected = []
+    for row in (r for r in rows if r[2]):
+        earlier = [x for _, k, at, x in rows if k == row[1] and at and at < row[2]]
+        expected.append((*row, len(earlier), sum(x or 0 for x in earlier)))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(*r[:5], float(r[5])) for r in expected]))
+
+
 def test_adam_updates_each_touched_row_once():
     state = np.zeros((3, 7))
     netlib.adam_rows(state, np.array([2, 0, 2]), np.ones((3, 2)), 0.1)

@@ -3,6 +3,8 @@ on the regular tables and on the small tables with nulls and repeated rows."""
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from recwright.operators import overlap
@@ -116,3 +118,15 @@ def test_similar_businesses_do_not_depend_on_the_tiles(spark, sf_small, monkeypa
     monkeypatch.setattr(overlap, "TILE_ROWS", 7)
     monkeypatch.setattr(overlap, "TILE_COLUMNS", 20)
     assert_same(neighbours.similar_businesses(spark, sf_small), duck(sf_small), neighbours.SIMILAR_BUSINESSES_SQL)
+
+
+def test_review_history_moves_the_reviews_once_per_author_and_once_per_business(spark, tmp_path):
+    day = datetime.datetime(2021, 5, 1)
+    rows = [(f"r{n}", f"u{n % 40}", f"b{n % 30}", float(n % 5 + 1), day + datetime.timedelta(hours=n % 50)) for n in range(400)]
+    rows += [("no author", None, "b1", 2.0, day), ("no business", "u1", None, 2.0, day), ("no date", "u1", "b1", 2.0, None)]
+    table = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double, date timestamp_ntz")
+    table.union(table).write.parquet(f"{tmp_path}/reviews.parquet")
+    found = reviews.review_history_features(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    known = f"WITH known AS ({reviews.REVIEW_HISTORY_FEATURES_SQL}) SELECT * FROM known WHERE review_id NOT LIKE 'no %'"
+    assert_same(found, duck(str(tmp_path)), known)
