@@ -19,7 +19,7 @@ from recwright.operators.rows import with_global_index
 from recwright.session import materialize, ship_library
 
 TILE_ROWS = 1024
-TILE_COLUMNS = 16384
+TILE_COLUMNS = 16384  # places within a tile are sent as 16-bit numbers
 
 FOUND = "item long, other long, shared long, similarity double"
 
@@ -44,8 +44,8 @@ def _tile_tops(rows: int, columns: int, k: int):
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, shared, sizes = None, None, None
         for batch in batches:
-            lists = [(x.offsets.to_numpy(), x.values.field("i").to_numpy(), x.values.field("size").to_numpy())
-                     for x in (batch.column("own"), batch.column("theirs"))]
+            lists = [(batch.column(name).offsets.to_numpy(), batch.column(name).values.to_numpy(), batch.column(f"{name}_sizes").values.to_numpy())
+                     for name in ("own", "theirs")]
             for n, key in enumerate(zip(batch.column("block").to_pylist(), batch.column("slice").to_pylist())):
                 if key != now:
                     if now is not None:
@@ -53,9 +53,9 @@ def _tile_tops(rows: int, columns: int, k: int):
                     now, shared = key, np.zeros((rows, columns), np.int32)
                     sizes = np.zeros(rows, np.int64), np.zeros(columns, np.int64)
                 places = []
-                for (offsets, items, size), known, first in zip(lists, sizes, (key[0] * rows, key[1] * columns)):
+                for (offsets, items, size), known in zip(lists, sizes):
                     part = slice(offsets[n], offsets[n + 1])
-                    places.append(items[part] - first)
+                    places.append(items[part])
                     known[places[-1]] = size[part]
                 shared[np.ix_(*places)] += 1
         if now is not None:
@@ -82,10 +82,14 @@ def most_similar(pairs: DataFrame, item: str, member: str, k: int = 10) -> DataF
     count = numbered.count()
     rows = max(1, min(TILE_ROWS, -(-count // int(spark.conf.get("spark.sql.shuffle.partitions")))))
     columns = max(1, min(TILE_COLUMNS, count))
-    listed = lambda width, tile, name: coded.groupBy("member", F.floor(F.col("i") / width).alias(tile)).agg(
-        F.collect_list(F.struct("i", "size")).alias(name))
-    dealt = (listed(rows, "block", "own").join(listed(columns, "slice", "theirs"), "member")
-             .filter("size(theirs) > 1 or own != theirs").select("block", "slice", "own", "theirs"))
+    # one shuffle by member serves both lists and their join; a member has each item once
+    members = coded.repartition("member")
+    listed = lambda width, tile, name: members.groupBy("member", F.floor(F.col("i") / width).alias(tile)).agg(
+        F.collect_list(F.struct((F.col("i") % width).cast("smallint").alias("place"), F.col("size").cast("int").alias("size"))).alias(name))
+    alone = f"size(own) = 1 and size(theirs) = 1 and block * {rows} + own[0].place = slice * {columns} + theirs[0].place"
+    # places and sizes in plain arrays take half the room of arrays of structs
+    dealt = listed(rows, "block", "own").join(listed(columns, "slice", "theirs"), "member").filter(f"not ({alone})").select(
+        "block", "slice", *[F.col(f"{name}.{field}").alias(to) for name in ("own", "theirs") for field, to in (("place", name), ("size", f"{name}_sizes"))])
     found = dealt.repartition("block", "slice").sortWithinPartitions("block", "slice").mapInArrow(_tile_tops(rows, columns, k), FOUND)
 
     best = Window.partitionBy("item").orderBy(F.desc("similarity"), "other")

@@ -4,6 +4,7 @@ on the regular tables and on the small tables with nulls and repeated rows."""
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -120,6 +121,18 @@ def test_similar_businesses_do_not_depend_on_the_tiles(spark, sf_small, monkeypa
     assert_same(neighbours.similar_businesses(spark, sf_small), duck(sf_small), neighbours.SIMILAR_BUSINESSES_SQL)
 
 
+def test_similar_businesses_send_the_visits_of_a_reviewer_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_ROWS", 3)
+    monkeypatch.setattr(overlap, "TILE_COLUMNS", 5)
+    visits = [(f"u{n % 11}", f"b{n * n % 17:02d}") for n in range(120)] + [("one visit", "b01"), ("one visit", "b01"), ("u1", None), (None, "b02"), ("u1", "only u1")]
+    spark.createDataFrame(visits, "user_id string, business_id string").write.parquet(f"{tmp_path}/reviews.parquet")
+    found = neighbours.similar_businesses(spark, str(tmp_path))
+    by_reviewer = re.findall(r"hashpartitioning\(member#\d+.*", found._jdf.queryExecution().executedPlan().toString())
+    assert by_reviewer and all("REPARTITION_BY_COL" in x for x in by_reviewer)
+    known = neighbours.SIMILAR_BUSINESSES_SQL.replace("FROM reviews)", "FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL)")
+    assert_same(found, duck(str(tmp_path)), known)
+
+
 def test_review_history_moves_the_reviews_once_per_author_and_once_per_business(spark, tmp_path):
     day = datetime.datetime(2021, 5, 1)
     rows = [(f"r{n}", f"u{n % 40}", f"b{n % 30}", float(n % 5 + 1), day + datetime.timedelta(hours=n % 50)) for n in range(400)]
