@@ -9,7 +9,7 @@ import re
 import pytest
 
 from recwright.operators import overlap
-from recwright.plans import apps, models, movies, neighbours, reviews, streams
+from recwright.plans import apps, models, movies, neighbours, reviews, streams, tables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -143,3 +143,21 @@ def test_review_history_moves_the_reviews_once_per_author_and_once_per_business(
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
     known = f"WITH known AS ({reviews.REVIEW_HISTORY_FEATURES_SQL}) SELECT * FROM known WHERE review_id NOT LIKE 'no %'"
     assert_same(found, duck(str(tmp_path)), known)
+
+
+def test_context_table_reads_holidays_once_and_keeps_counts_not_lists(spark, sf_small):
+    out, *_ = reviews.context_table(reviews.reviews(spark, sf_small), *[tables.table(spark, sf_small, t) for t in ("reviewers", "businesses", "holidays")])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan .*holidays\.parquet", plan)) == 1
+    assert re.search(r"size\(split\(friends.* AS friends", plan)
+
+
+def test_holidays_of_a_country_and_of_its_parts(spark):
+    day = datetime.date(2021, 7, 1)
+    holidays = spark.createDataFrame([("CA", None, day, "a"), ("CA", "ON", day, "b"), ("US", "NV", day, "c"), ("US", "NV", day, "d"), (None, None, day, "e")],
+                                     "country string, subdivision string, day date, name string")
+    places = [("CA", "ON"), ("CA", "QC"), ("CA", None), ("US", "NV"), ("US", "AZ"), ("US", None), (None, "NV")]
+    rows = [(*place, datetime.datetime(2021, 7, 1, 23)) for place in places] + [("CA", "ON", datetime.datetime(2021, 7, 2)), ("CA", "ON", None)]
+    found = reviews.holiday_flags(spark.createDataFrame(rows, "country string, subdivision string, date timestamp_ntz"), holidays)
+    assert sorted(map(str, ((r["country"], r["subdivision"], r["date"]) for r in found.filter("is_holiday").collect()))) == sorted(map(str, rows[:4]))
+    assert found.count() == len(rows) and found.filter("is_holiday is null").count() == 0
